@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweave.operators import analysis, catalog, events, graph, logaudit, syntax
-from codeweave.plans import build, incremental, publish
+from codeweave.plans import build, history, incremental, publish
 from codeweave.plans.stage import materialize
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
@@ -339,3 +339,106 @@ def largest_files(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
 def find_files(spark: SparkSession, tables_dir: str, pattern: str | None = None, limit: int = 1) -> DataFrame:
     """Catalog entries whose path matches a pattern."""
     return logaudit.find_files(_catalog(spark, tables_dir), pattern, limit)
+
+
+# -- incremental runs ---------------------------------------------------------
+
+RUNS = 6
+
+
+def _history(spark: SparkSession, tables_dir: str) -> history.ScanHistory:
+    prepare(spark)
+    return history.ScanHistory(
+        files.read_table(spark, tables_dir, "source_files"), files.read_table(spark, tables_dir, "source_edits"), RUNS
+    )
+
+
+def incremental_graph_update(
+    spark: SparkSession, tables_dir: str, mode: str = "upsert", force: bool = False, dry_run: bool = False
+) -> DataFrame:
+    """Run the ingest for scans 1..6 in order, merging each into the stored graph; returns per-run statuses."""
+    prepare(spark)
+    listing = files.read_table(spark, tables_dir, "source_files")
+    edits = files.read_table(spark, tables_dir, "source_edits")
+    store = incremental.GraphStore(spark, scratch_dir(spark, "graph-store"))
+    reports = []
+    for run_no in range(1, RUNS + 1):
+        scan = history.scan_for_run(listing, edits, run_no)
+        result = incremental.run_once(store, scan, run_no, mode=mode, force=force, dry_run=dry_run)
+        reports.append(materialize(result.report, "run-report") if dry_run else result.report)
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out.select(F.col("run_no").cast("int"), "file_path", "status")
+
+
+def incremental_matches_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace-mode incremental node sets compared with a rebuild of every run's scan."""
+    prepare(spark)
+    listing = files.read_table(spark, tables_dir, "source_files")
+    edits = files.read_table(spark, tables_dir, "source_edits")
+    store = incremental.GraphStore(spark, scratch_dir(spark, "graph-store"))
+    hist = history.ScanHistory(listing, edits, RUNS)
+    facts = hist.version_facts()
+    ids = hist.version_nodes()
+    rows = []
+    for run_no in range(1, RUNS + 1):
+        incremental.run_once(store, history.scan_for_run(listing, edits, run_no), run_no, mode="replace")
+        parsing = hist.scans.where(F.col("run_no") == run_no).join(facts, ["file_path", "version_id"]).where("parses")
+        rebuild = parsing.join(ids, ["file_path", "version_id"]).select("node_id").distinct()
+        stored = store.read("nodes", run_no).join(parsing.select("file_path"), "file_path", "left_semi")
+        inc = stored.select("node_id").distinct()
+        a = inc.select("node_id", F.lit(1).alias("in_a"))
+        b = rebuild.select("node_id", F.lit(1).alias("in_b"))
+        cmp = a.join(b, "node_id", "full").agg(
+            F.sum(F.coalesce("in_a", F.lit(0))).alias("incremental_nodes"),
+            F.sum(F.coalesce("in_b", F.lit(0))).alias("rebuild_nodes"),
+            F.sum(F.when(F.col("in_b").isNull(), 1).otherwise(0)).alias("only_incremental"),
+            F.sum(F.when(F.col("in_a").isNull(), 1).otherwise(0)).alias("only_rebuild"),
+        ).select(F.lit(run_no).alias("run_no"), "*")
+        rows.append(materialize(cmp, "rebuild-check"))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    cols = ["incremental_nodes", "rebuild_nodes", "only_incremental", "only_rebuild"]
+    return out.select(
+        F.col("run_no").cast("int"), *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols]
+    ).withColumn("same", (F.col("only_incremental") == 0) & (F.col("only_rebuild") == 0))
+
+
+def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files processed, skipped and failed and rows emitted, per run."""
+    return history.run_summary(_history(spark, tables_dir))
+
+
+def advance_file_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change state after runs 1..6."""
+    return history.advance_file_state(_history(spark, tables_dir))
+
+
+def changed_files(spark: SparkSession, tables_dir: str, force: bool = False) -> DataFrame:
+    """Files of the second scan that must be parsed again."""
+    prepare(spark)
+    hist = history.ScanHistory(
+        files.read_table(spark, tables_dir, "source_files"), files.read_table(spark, tables_dir, "source_edits"), 2
+    )
+    return history.changed_files(hist, 2, force)
+
+
+def vanished_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files ingested once but missing from the latest scan."""
+    return history.vanished_files(_history(spark, tables_dir))
+
+
+def stale_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids kept by upsert-mode updates that a rebuild would not have."""
+    return history.stale_nodes(_history(spark, tables_dir))
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-file change of graph, hash and lines between the first two scans."""
+    prepare(spark)
+    hist = history.ScanHistory(
+        files.read_table(spark, tables_dir, "source_files"), files.read_table(spark, tables_dir, "source_edits"), 2
+    )
+    return history.snapshot_diff(hist, 1, 2)

@@ -9,9 +9,11 @@ parser already handles whole, and its graph is bounded by its size.
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -22,6 +24,10 @@ from codeweave.operators.syntax import outcomes, visits
 from codeweave.plans.stage import materialize
 from codeweave.sources.files import ingest_rule, is_python_path, repo_of, directory_of
 
+# The grouped-map functions below run on executors; ship them by value so
+# executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # -- node and edge counts -----------------------------------------------------
 
 

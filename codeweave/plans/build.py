@@ -25,7 +25,7 @@ def store_nodes(emitted_nodes: DataFrame, *order: str) -> DataFrame:
     """One row per node id from its last emitted visit (flattened properties, label as ``type``)."""
     order_cols = list(order) + ["seq"]
     payload = F.struct(
-        F.col("node_label").alias("type"), "file_path", "ast_type", "name", "line_number", "col_offset", *order,
+        F.col("node_label").alias("type"), "file_path", "ast_type", "name", "line_number", "col_offset", *order_cols,
     )
     return (
         emitted_nodes.groupBy("node_id")
@@ -37,7 +37,7 @@ def store_nodes(emitted_nodes: DataFrame, *order: str) -> DataFrame:
 def store_edges(emitted_edges: DataFrame, *order: str) -> DataFrame:
     """One row per edge id from its last emission (its type and properties)."""
     order_cols = list(order) + ["emit_seq", "emit_sub"]
-    payload = F.struct("source_node_id", "target_node_id", "edge_type", "properties", "file_path", *order)
+    payload = F.struct("source_node_id", "target_node_id", "edge_type", "properties", "file_path", *order_cols)
     return (
         emitted_edges.groupBy("edge_id")
         .agg(F.max_by(payload, F.struct(*order_cols)).alias("e"))
