@@ -18,6 +18,10 @@ from codeweave.plans import build, history, incremental, publish
 from codeweave.plans.stage import materialize
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
+from codeweave.streaming import catalog as stream_catalog
+from codeweave.streaming import counts as stream_counts
+from codeweave.streaming import graph_store as stream_graph
+from codeweave.streaming import runner
 
 
 def _source_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -442,3 +446,68 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
         files.read_table(spark, tables_dir, "source_files"), files.read_table(spark, tables_dir, "source_edits"), 2
     )
     return history.snapshot_diff(hist, 1, 2)
+
+
+# -- streams ------------------------------------------------------------------
+
+def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict[str, str], step) -> incremental.GraphStore:
+    """Run ``step`` over the event log read as a stream until it is drained; return the sink."""
+    prepare(spark)
+    root = scratch_dir(spark, purpose)
+    store = incremental.GraphStore(spark, f"{root}/tables", tables)
+    runner.run_merge_stream(runner.log_stream(spark, tables_dir), store, f"{root}/checkpoint", step)
+    return store
+
+
+def stream_metadata_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File catalog kept current from the metadata topic read as a stream."""
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step)
+    return store.read("catalog")
+
+
+def stream_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Change feed of the file catalog: inserts and value changes."""
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step)
+    return store.read("changes")
+
+
+def stream_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parser errors from the error topic with redeliveries removed."""
+    store = _stream(spark, tables_dir, "error-stream", stream_catalog.ERROR_TABLES, stream_catalog.error_log_step)
+    return store.read("errors")
+
+
+def stream_failing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files whose most recent parse failed, from metadata and error topics together."""
+    store = _stream(spark, tables_dir, "failing-stream", stream_catalog.FAILING_TABLES, stream_catalog.failing_step)
+    return stream_catalog.failing_files(store)
+
+
+def stream_graph_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored edges after merging the node and edge topics as a stream."""
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    return stream_graph.stored_edges(store)
+
+
+def stream_pending_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges that waited for their nodes, when they were admitted, and which still wait."""
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    return stream_graph.pending_report(store)
+
+
+def stream_node_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored-node counts per type maintained from the node topic."""
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    return stream_graph.type_counts(store)
+
+
+def stream_hourly_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per topic and repository in hourly windows of broker time."""
+    store = _stream(spark, tables_dir, "hourly-stream", stream_counts.HOURLY_TABLES, stream_counts.hourly_step)
+    return store.read("hourly")
+
+
+def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per repository, topic and reason."""
+    store = _stream(spark, tables_dir, "reject-stream", stream_counts.REJECT_TABLES, stream_counts.rejects_step)
+    return store.read("totals")

@@ -180,11 +180,12 @@ def rejection_reasons(log: DataFrame) -> DataFrame:
         f for fields in REQUIRED.values() for f in fields
     })
     passthrough = [c for c in log.columns if c not in ("record_id", "topic")]
-    typed = with_payload(log).select(
+    # generator barriers keep the optimizer from pasting the type lookups into every rule
+    typed = with_payload(log).select(F.inline(F.array(F.struct(
         "record_id", "topic", *passthrough,
         F.col("v").isNull().alias("bad_json"),
         *[json_type(p).alias(_type_column(p)) for p in paths],
-    )
+    ))))
     by_topic = None
     for name in TOPICS:
         checks = []
@@ -200,9 +201,10 @@ def rejection_reasons(log: DataFrame) -> DataFrame:
         by_topic = F.when(cond, arr) if by_topic is None else by_topic.when(cond, arr)
     by_topic = by_topic.otherwise(F.array().cast("array<string>"))
     reasons = F.when(F.col("bad_json"), F.array(F.lit("bad_json"))).otherwise(by_topic)
-    return typed.select(
+    checked = typed.select(F.inline(F.array(F.struct(
         "record_id", "topic", F.array_sort(F.array_distinct(reasons)).alias("reasons"), *passthrough
-    ).withColumn("valid", F.size("reasons") == 0)
+    ))))
+    return checked.withColumn("valid", F.size("reasons") == 0)
 
 
 def quarantine(log: DataFrame) -> DataFrame:
