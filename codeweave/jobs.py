@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweave.operators import analysis, catalog, events, graph, logaudit, syntax
-from codeweave.plans import build, history, incremental, publish
+from codeweave.plans import build, history, incremental, publish, replay
+from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
@@ -511,3 +512,38 @@ def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected records per repository, topic and reason."""
     store = _stream(spark, tables_dir, "reject-stream", stream_counts.REJECT_TABLES, stream_counts.rejects_step)
     return store.read("totals")
+
+
+# -- manifests, publishing, export and replay checks --------------------------
+
+def manifest_ingest(spark: SparkSession, tables_dir: str, limit: int = 0) -> DataFrame:
+    """Parse exactly the files the manifest lists, in manifest order."""
+    prepare(spark)
+    lines = files.read_table(spark, tables_dir, "manifest_lines")
+    listing = files.read_table(spark, tables_dir, "source_files")
+    report = manifest_run.manifest_ingest(lines, listing, limit, scratch_dir(spark, "manifest-graph"))
+    return materialize(report, "manifest-report")
+
+
+def publish_graph_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the four topics for the checkout's parse, written one destination per topic."""
+    run = build.GraphBuild(_corpus(spark, tables_dir))
+    records = materialize(publish.graph_events(run, publish.run_time()), "records")
+    publish.publish(records, scratch_dir(spark, "published"))
+    return records
+
+
+def export_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the graph and export nodes, edges and catalog documents keyed by path."""
+    run = build.GraphBuild(_corpus(spark, tables_dir))
+    return publish.export_graph(run.stored_nodes(), run.stored_edges(), run.catalog(), scratch_dir(spark, "export"))
+
+
+def replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Node and edge ids that differ between two builds of the same input (expected: none)."""
+    return replay.replay_diff(_corpus(spark, tables_dir))
+
+
+def replay_idempotency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored tables after merging the whole log once and twice."""
+    return replay.replay_idempotency(_log(spark, tables_dir))
