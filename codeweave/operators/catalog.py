@@ -9,6 +9,9 @@ from codeweave.functions.text import file_hash, lenient_text, line_count, raw_ha
 
 SCHEMA_VERSION = "1.0"
 
+# Reference SQL (DuckDB, the listing registered as view source_files): raw-byte fingerprints.
+FINGERPRINT_SQL = "SELECT file_path, coalesce(md5(content), '') AS raw_hash FROM source_files"
+
 
 def fingerprint_sources(sources: DataFrame) -> DataFrame:
     """MD5 of the raw bytes for change detection ('' for unreadable files)."""

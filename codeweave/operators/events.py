@@ -54,6 +54,57 @@ KNOWN_FIELDS = {
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
+def _sql_text(path: str) -> str:
+    return (f"CASE WHEN ok AND json_type(payload, '$.{path}') = 'VARCHAR' "
+            f"THEN json_extract_string(payload, '$.{path}') END")
+
+
+def _sql_int(path: str) -> str:
+    return (f"CASE WHEN ok AND json_type(payload, '$.{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(payload, '$.{path}') AS INTEGER) END")
+
+
+# Reference SQL (DuckDB, the log registered as view event_log): node records as typed columns.
+DECODE_NODES_SQL = f"""
+SELECT record_id,
+  {_sql_text('schema_version')} AS schema_version, {_sql_text('event_time')} AS event_time,
+  {_sql_text('node_id')} AS node_id, {_sql_text('node_label')} AS node_label,
+  {_sql_text('properties.file_path')} AS file_path, {_sql_text('properties.ast_type')} AS ast_type,
+  {_sql_text('properties.name')} AS name,
+  {_sql_int('properties.line_number')} AS line_number, {_sql_int('properties.col_offset')} AS col_offset
+FROM (SELECT record_id, payload, coalesce(json_type(payload) = 'OBJECT', false) AS ok
+      FROM (SELECT record_id, CASE WHEN json_valid(payload) THEN payload END AS payload
+            FROM event_log WHERE topic = 'node_events'))
+"""
+
+# Reference SQL (DuckDB): one stored node per id from its last arrival.
+MERGE_NODES_SQL = f"""
+SELECT node_id, node_label AS type, file_path, ast_type, name, line_number, col_offset, record_id
+FROM ({DECODE_NODES_SQL}) WHERE node_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY node_id ORDER BY record_id DESC) = 1
+"""
+
+# Reference SQL (DuckDB): stored nodes per type.
+NODE_TYPE_COUNTS_SQL = f"SELECT type, count(*) AS count FROM ({MERGE_NODES_SQL}) GROUP BY type"
+
+# Reference SQL (DuckDB): the file catalog, last arrival per path.
+CATALOG_SQL = f"""
+SELECT file_path, file_hash, loc, parse_status, last_modified, event_time, schema_version, record_id FROM (
+  SELECT record_id,
+    {_sql_text('file_path')} AS file_path, {_sql_text('file_hash')} AS file_hash, {_sql_int('loc')} AS loc,
+    {_sql_text('parse_status')} AS parse_status,
+    try_strptime({_sql_text('last_modified')}, '%Y-%m-%dT%H:%M:%SZ') AS last_modified,
+    try_strptime({_sql_text('event_time')}, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
+    {_sql_text('schema_version')} AS schema_version
+  FROM (SELECT record_id, payload, coalesce(json_type(payload) = 'OBJECT', false) AS ok
+        FROM (SELECT record_id, CASE WHEN json_valid(payload) THEN payload END AS payload
+              FROM event_log WHERE topic = 'source_metadata_events'))
+  WHERE ok)
+WHERE file_path IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY record_id DESC) = 1
+"""
+
+
 def with_payload(log: DataFrame) -> DataFrame:
     """Add ``v``: the payload as a VARIANT when it is a JSON object, else null.
 

@@ -21,6 +21,40 @@ DISCOVERY_EXCLUDED_DIRS = ["tests", "docs", "utils"]
 DISCOVERY_EXCLUDED_FILE = "setup.py"
 
 
+# Reference SQL (DuckDB, the listing registered as view source_files): files the ingest run parses.
+INGEST_SQL = """
+SELECT file_path, content, last_modified FROM (
+  SELECT *, string_split(file_path, '/') AS parts FROM source_files)
+WHERE ends_with(file_path, '.py')
+  AND NOT list_has_any(parts[1:len(parts) - 1], ['tests', 'docs', '.git', '__pycache__', 'venv', 'build', 'dist'])
+  AND NOT starts_with(parts[len(parts)], 'test_')
+  AND parts[len(parts)] <> 'setup.py'
+"""
+
+# Reference SQL (DuckDB): paths kept by the discovery listing's rules.
+DISCOVERY_SQL = """
+SELECT file_path FROM (
+  SELECT file_path, string_split(file_path, '/') AS parts FROM source_files)
+WHERE ends_with(file_path, '.py')
+  AND parts[len(parts)] <> 'setup.py'
+  AND NOT list_has_any(parts[1:len(parts) - 1], ['tests', 'docs', 'utils'])
+  AND len(list_filter(parts[1:len(parts) - 1], lambda s: starts_with(s, '.'))) = 0
+"""
+
+# Reference SQL (DuckDB): discovered files per directory with a total row.
+FILES_PER_DIRECTORY_SQL = f"""
+SELECT directory, count(*) AS files
+FROM (SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS directory FROM ({DISCOVERY_SQL}))
+GROUP BY ROLLUP (directory)
+"""
+
+# Reference SQL (DuckDB): the first ten ingest files in path order with their rank.
+LIMIT_FILES_SQL = f"""
+SELECT file_path, row_number() OVER (ORDER BY file_path) AS rank FROM ({INGEST_SQL})
+QUALIFY rank <= 10
+"""
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
