@@ -55,13 +55,17 @@ class GraphBuild:
 
     def __post_init__(self) -> None:
         self.parsed = materialize(syntax.parse_sources(self.sources, carry=self.carry), "parsed")
+        self._edges: DataFrame | None = None
 
     # emitted rows -----------------------------------------------------------
     def nodes(self) -> DataFrame:
         return graph.graph_nodes(self.parsed, *self.carry)
 
     def edges(self) -> DataFrame:
-        return graph.graph_edges(self.parsed, *self.carry)
+        """Emitted edges, computed once (windows included) and written for the stored table and the report."""
+        if self._edges is None:
+            self._edges = materialize(graph.graph_edges(self.parsed, *self.carry), "edges")
+        return self._edges
 
     def outcomes(self) -> DataFrame:
         return syntax.outcomes(self.parsed, *self.carry)

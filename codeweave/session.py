@@ -32,9 +32,18 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     return spark
 
 
+ARROW_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+ARROW_BATCH_DEFAULT = "10000"
+# Rows per Arrow batch handed to Python.  A source row carries a whole file, so
+# Spark's default of 10,000 rows could put gigabytes into one batch.
+SOURCE_ROWS_PER_BATCH = "256"
+
+
 def prepare(spark: SparkSession) -> None:
-    """Settings every job relies on: UTC session time and a checkpoint folder."""
+    """Settings every job relies on: UTC session time, bounded Arrow batches and a checkpoint folder."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get(ARROW_BATCH_CONF, ARROW_BATCH_DEFAULT) == ARROW_BATCH_DEFAULT:
+        spark.conf.set(ARROW_BATCH_CONF, SOURCE_ROWS_PER_BATCH)
     checkpoint_root(spark)
 
 

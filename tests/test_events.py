@@ -79,3 +79,16 @@ def test_redeliveries_ranked_across_buckets(spark):
     assert got == [(i, i + 1, 0) for i in range(7)]
     red = logaudit.redelivered_records(log(spark, rows)).agg(F.count(F.lit(1)), F.max("copy_no")).first()
     assert tuple(red) == (6, 7)
+
+
+def test_running_max_across_buckets(spark):
+    rows = spark.createDataFrame(
+        [("p", i, v) for i, v in enumerate([5, 3, 9, 1, 7, 2, 8])] + [("q", 0, 1)],
+        "file_path string, record_id bigint, t int",
+    )
+    got = sorted(
+        (r.file_path, r.record_id, r.max_before)
+        for r in logaudit.running_max_before(rows, ["file_path"], "record_id", "t", bucket=2).collect()
+    )
+    want = [("p", 0, None), ("p", 1, 5), ("p", 2, 5), ("p", 3, 9), ("p", 4, 9), ("p", 5, 9), ("p", 6, 9), ("q", 0, None)]
+    assert got == want
