@@ -87,9 +87,9 @@ def node_name(node: ast.AST) -> str:
 class _Rows:
     """Row accumulator producing Arrow record batches (transposed once per batch)."""
 
-    def __init__(self, carry_names, carry_types):
-        names = [n for n, _ in PARSE_FIELDS] + list(carry_names)
-        self.types = [t for _, t in PARSE_FIELDS] + list(carry_types)
+    def __init__(self, extra_names, extra_types):
+        names = [n for n, _ in PARSE_FIELDS] + list(extra_names)
+        self.types = [t for _, t in PARSE_FIELDS] + list(extra_types)
         self.schema = pa.schema(list(zip(names, self.types)))
         self.rows = []
 
@@ -198,16 +198,22 @@ def walk(tree: ast.AST):
         seq += 1
 
 
-def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True):
-    """mapInArrow body: (file_path, content, *carry) batches -> visit and file rows."""
-    out = _Rows(carry_names, carry_types)
+def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, file_names=(), file_types=()):
+    """mapInArrow body: (file_path, content, *carry, *file columns) batches -> visit and file rows.
+
+    ``carry`` columns are copied onto every output row; ``file`` columns only onto
+    the file's outcome row (visits get nulls there, which cost nothing in Parquet).
+    """
+    out = _Rows(tuple(carry_names) + tuple(file_names), tuple(carry_types) + tuple(file_types))
     rows = out.rows
     none_visit = (None,) * 20
+    no_file_values = (None,) * len(file_names)
     for batch in batches:
         data = batch.to_pydict()
         paths = data["file_path"]
         contents = data["content"]
         carried = [data[c] for c in carry_names]
+        file_values = [data[c] for c in file_names]
         for i, path in enumerate(paths):
             extra = tuple(c[i] for c in carried)
             content = contents[i]
@@ -221,13 +227,14 @@ def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True):
                     status, error_type, error_message = "FAILED", type(exc).__name__, str(exc)
             if tree is not None and emit_visits:
                 head = (path, "visit")
-                tail = (None, None, None) + extra
+                tail = (None, None, None) + extra + no_file_values
                 for visit in walk(tree):
                     rows.append(head + visit + tail)
                     if len(rows) >= BATCH_ROWS:
                         yield out.batch()
                         rows = out.rows
-            rows.append((path, "file") + none_visit + (status, error_type, error_message) + extra)
+            facts = tuple(c[i] for c in file_values)
+            rows.append((path, "file") + none_visit + (status, error_type, error_message) + extra + facts)
             if len(rows) >= BATCH_ROWS:
                 yield out.batch()
                 rows = out.rows
@@ -241,27 +248,34 @@ _ARROW_FOR_SPARK = {"string": pa.string(), "int": pa.int32(), "integer": pa.int3
 
 
 def parse_sources(
-    sources: DataFrame, carry: tuple[str, ...] = (), partitions: int | None = None, emit_visits: bool = True
+    sources: DataFrame,
+    carry: tuple[str, ...] = (),
+    partitions: int | None = None,
+    emit_visits: bool = True,
+    file_columns: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Parse every row of ``sources`` (file_path, content, *carry) into visit and file rows.
+    """Parse every row of ``sources`` (file_path, content, *carry, *file_columns) into visit and file rows.
 
     The input is hash-partitioned by path (and carried keys) into a fixed number
     of partitions first: the parse is CPU-bound and its output dwarfs its input,
     so spreading files evenly over tasks matters more than the small shuffle of
-    raw bytes.  Only the needed columns enter Python.
+    raw bytes.  Only the needed columns enter Python.  ``file_columns`` (facts
+    computed JVM-side, such as hashes) come back on each file's outcome row, so
+    nothing downstream has to read the content again.
     """
     spark = sources.sparkSession
     dtypes = dict(sources.dtypes)
     carry_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in carry]
+    file_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in file_columns]
     n = partitions or int(spark.conf.get("codeweave.parse.partitions", str(spark.sparkContext.defaultParallelism * 4)))
-    keyed = sources.select("file_path", "content", *carry).repartition(n, "file_path", *carry)
-    carry_ddl = "".join(f", {c} {dtypes[c]}" for c in carry)
-    names = tuple(carry)
+    keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, "file_path", *carry)
+    extra_ddl = "".join(f", {c} {dtypes[c]}" for c in (*carry, *file_columns))
+    names, fnames = tuple(carry), tuple(file_columns)
 
     def run(batches):
-        return parse_batches(batches, names, carry_types, emit_visits)
+        return parse_batches(batches, names, carry_types, emit_visits, fnames, file_types)
 
-    return keyed.mapInArrow(run, PARSE_DDL + carry_ddl)
+    return keyed.mapInArrow(run, PARSE_DDL + extra_ddl)
 
 
 def visits(parsed: DataFrame) -> DataFrame:
@@ -269,9 +283,11 @@ def visits(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("kind") == "visit")
 
 
-def outcomes(parsed: DataFrame, *carry: str) -> DataFrame:
-    """One row per parsed file: status, error type and message."""
-    return parsed.where(F.col("kind") == "file").select("file_path", *carry, "status", "error_type", "error_message")
+def outcomes(parsed: DataFrame, *carry: str, facts: tuple[str, ...] = ()) -> DataFrame:
+    """One row per parsed file: status, error type and message (and any carried file facts)."""
+    return parsed.where(F.col("kind") == "file").select(
+        "file_path", *carry, "status", "error_type", "error_message", *facts
+    )
 
 
 SYNTAX_COLUMNS = ["file_path", "seq", "parent_seq", "ast_type", "name", "line_number", "col_offset", "field", "field_index"]

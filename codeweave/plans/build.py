@@ -17,6 +17,9 @@ from codeweave.operators import catalog, graph, syntax
 from codeweave.plans.stage import materialize
 from codeweave.session import scratch_dir
 
+# Facts about each file computed JVM-side before the parse and returned on its outcome row.
+FILE_FACTS = ("raw_hash", "file_hash", "loc", "modified_us")
+
 NODE_TABLE_COLUMNS = ["node_id", "type", "file_path", "ast_type", "name", "line_number", "col_offset"]
 EDGE_TABLE_COLUMNS = ["edge_id", "source_node_id", "target_node_id", "edge_type", "properties", "file_path"]
 
@@ -54,7 +57,15 @@ class GraphBuild:
     parsed: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
-        self.parsed = materialize(syntax.parse_sources(self.sources, carry=self.carry), "parsed")
+        text_hash, loc = catalog.profile_columns()
+        facts = self.sources.select(
+            "file_path", "content", *self.carry,
+            raw_hash("content").alias("raw_hash"), text_hash, loc,
+            F.unix_micros(F.date_trunc("second", F.col("last_modified"))).alias("modified_us"),
+        )
+        self.parsed = materialize(
+            syntax.parse_sources(facts, carry=self.carry, file_columns=FILE_FACTS), "parsed"
+        )
         self._edges: DataFrame | None = None
 
     # emitted rows -----------------------------------------------------------
@@ -68,7 +79,7 @@ class GraphBuild:
         return self._edges
 
     def outcomes(self) -> DataFrame:
-        return syntax.outcomes(self.parsed, *self.carry)
+        return syntax.outcomes(self.parsed, *self.carry, facts=FILE_FACTS)
 
     # stored tables ----------------------------------------------------------
     def stored_nodes(self) -> DataFrame:
@@ -78,29 +89,28 @@ class GraphBuild:
         return store_edges(self.edges(), *self.carry)
 
     def catalog(self) -> DataFrame:
-        return catalog.file_metadata(self.sources, self.outcomes(), *self.carry)
+        """Catalog rows of files that parsed, from the facts carried through the parse."""
+        return self.outcomes().where(F.col("status") == "SUCCESS").select(
+            "file_path", *self.carry, "file_hash", "loc",
+            F.lit("SUCCESS").alias("parse_status"),
+            F.timestamp_micros("modified_us").alias("last_modified"),
+            F.lit(catalog.SCHEMA_VERSION).alias("schema_version"),
+        )
 
     def errors(self) -> DataFrame:
         return catalog.parse_errors(self.outcomes(), *self.carry)
 
     def state(self) -> DataFrame:
-        good = self.outcomes().where(F.col("status") == "SUCCESS").select("file_path", *self.carry)
-        return self.sources.join(good, ["file_path", *self.carry], "left_semi").select(
-            "file_path", *self.carry, raw_hash("content").alias("raw_hash")
-        )
+        return self.outcomes().where(F.col("status") == "SUCCESS").select("file_path", *self.carry, "raw_hash")
 
     def report(self) -> DataFrame:
         """One row per file: hashes, status, lines and emitted counts."""
         keys = ["file_path", *self.carry]
         node_counts = self.nodes().groupBy(*keys).agg(F.count(F.lit(1)).alias("nodes_emitted"))
         edge_counts = self.edges().groupBy(*keys).agg(F.count(F.lit(1)).alias("edges_emitted"))
-        profiled = self.sources.select(
-            *keys, raw_hash("content").alias("raw_hash"), *catalog.profile_columns()
-        )
         ok = F.col("status") == "SUCCESS"
         return (
             self.outcomes()
-            .join(profiled, keys)
             .join(node_counts, keys, "left")
             .join(edge_counts, keys, "left")
             .select(

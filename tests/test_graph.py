@@ -128,3 +128,21 @@ def test_deep_expression_walks_without_recursion(spark):
     p = parse(spark, {"deep.py": src})
     rows = syntax.visits(p).agg(F.count(F.lit(1)), F.max("depth")).first()
     assert rows[0] > 9000 and rows[1] > 3000
+
+
+def test_build_catalog_equals_direct_profile(spark):
+    from codeweave.operators import catalog
+    from codeweave.plans.build import GraphBuild
+
+    src = sources_df(spark, {
+        "crlf.py": b"a = 1\r\nb = 2\r\n", "bad.py": b"def (:\n", "utf.py": b"# \xff\nx = 1\n",
+        "empty.py": b"", "gone.py": None,
+    })
+    build = GraphBuild(src)
+    direct = catalog.file_metadata(src, syntax.outcomes(syntax.parse_sources(src, emit_visits=False)))
+    assert sorted(build.catalog().collect()) == sorted(direct.select(*build.catalog().columns).collect())
+    report = {r.file_path: r for r in build.report().collect()}
+    assert report["bad.py"].loc == 0 and report["bad.py"].file_hash == "" and report["bad.py"].nodes_emitted == 0
+    assert report["gone.py"].raw_hash == "" and report["gone.py"].error_type == "OSError"
+    assert report["empty.py"].nodes_emitted == 1 and report["empty.py"].edges_emitted == 0
+    assert report["crlf.py"].raw_hash != report["crlf.py"].file_hash
