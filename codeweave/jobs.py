@@ -365,7 +365,7 @@ def incremental_graph_update(
     prepare(spark)
     listing = files.read_table(spark, tables_dir, "source_files")
     edits = files.read_table(spark, tables_dir, "source_edits")
-    store = incremental.GraphStore(spark, scratch_dir(spark, "graph-store"))
+    store = incremental.IncrementalStore(spark, scratch_dir(spark, "graph-store"))
     reports = []
     for run_no in range(1, RUNS + 1):
         scan = history.scan_for_run(listing, edits, run_no)
@@ -382,7 +382,7 @@ def incremental_matches_rebuild(spark: SparkSession, tables_dir: str) -> DataFra
     prepare(spark)
     listing = files.read_table(spark, tables_dir, "source_files")
     edits = files.read_table(spark, tables_dir, "source_edits")
-    store = incremental.GraphStore(spark, scratch_dir(spark, "graph-store"))
+    store = incremental.IncrementalStore(spark, scratch_dir(spark, "graph-store"))
     hist = history.ScanHistory(listing, edits, RUNS)
     facts = hist.version_facts()
     ids = hist.version_nodes()
