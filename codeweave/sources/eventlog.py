@@ -30,6 +30,36 @@ def read_event_stream(spark: SparkSession, location: str, glob: str | None = Non
     return reader.parquet(location)
 
 
+def from_kafka(records: DataFrame, repo: str | None = None) -> DataFrame:
+    """Kafka source rows -> event-log rows.
+
+    The offset stands in for ``record_id``; with one partition per topic (as the
+    producers were configured) it orders each topic's records, which is all the
+    per-key merges need.  The broker's append time becomes ``published_at``.
+    """
+    return records.select(
+        F.col("offset").alias("record_id"),
+        "topic",
+        F.lit(repo).cast("string").alias("repo"),
+        F.col("timestamp").alias("published_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topics: list[str], options: dict[str, str] | None = None,
+                      repo: str | None = None) -> DataFrame:
+    """The four topics read from a broker as a stream from the earliest offset (needs the Kafka connector)."""
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("subscribe", ",".join(topics))
+        .option("startingOffsets", "earliest")
+    )
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return from_kafka(reader.load(), repo)
+
+
 def peek_events(log: DataFrame, topic: str = "node_events", n: int = 1) -> DataFrame:
     """The earliest ``n`` records of a topic, exactly as stored; reading consumes nothing."""
     return (
