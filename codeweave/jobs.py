@@ -17,6 +17,7 @@ from codeweave.operators import analysis, catalog, events, graph, logaudit, synt
 from codeweave.plans import build, history, incremental, publish, replay
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize
+from codeweave.plans.tables import DeltaStore
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
 from codeweave.streaming import catalog as stream_catalog
@@ -451,11 +452,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------
 
-def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict[str, str], step) -> incremental.GraphStore:
+def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, step) -> DeltaStore:
     """Run ``step`` over the event log read as a stream until it is drained; return the sink."""
     prepare(spark)
     root = scratch_dir(spark, purpose)
-    store = incremental.GraphStore(spark, f"{root}/tables", tables)
+    store = DeltaStore(spark, f"{root}/tables", tables)
     runner.run_merge_stream(runner.log_stream(spark, tables_dir), store, f"{root}/checkpoint", step)
     return store
 

@@ -6,18 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweave.operators import events
-from codeweave.plans.incremental import GraphStore
+from codeweave.plans.tables import DeltaStore, TableSpec
 
 HOURLY_SCHEMA = "topic string, repo string, window_start timestamp, records bigint, invalid bigint"
 REJECTS_SCHEMA = "record_id bigint, topic string, repo string, payload string, reasons array<string>"
 REJECT_TOTALS_SCHEMA = "repo string, topic string, reason string, records bigint"
 
-HOURLY_TABLES = {"hourly": HOURLY_SCHEMA}
-REJECT_TABLES = {"rejects": REJECTS_SCHEMA, "totals": REJECT_TOTALS_SCHEMA}
+HOURLY_TABLES = {"hourly": TableSpec(HOURLY_SCHEMA, "sum", ("topic", "repo", "window_start"), ("records", "invalid"))}
+REJECT_TABLES = {
+    "rejects": TableSpec(REJECTS_SCHEMA, "append"),
+    "totals": TableSpec(REJECT_TOTALS_SCHEMA, "sum", ("repo", "topic", "reason"), ("records",)),
+}
 
 
-def hourly_step(batch: DataFrame, store: GraphStore, prev: int | None, batch_id: int) -> None:
-    """Add the batch's records to tumbling UTC hours of broker time; late records still count."""
+def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
+    """Add the batch's counts per tumbling UTC hour of broker time; late records still count."""
     flagged = events.with_payload(batch)
     counts = flagged.groupBy(
         "topic", "repo", F.window("published_at", "1 hour").start.alias("window_start")
@@ -25,24 +28,15 @@ def hourly_step(batch: DataFrame, store: GraphStore, prev: int | None, batch_id:
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("v").isNull(), 1).otherwise(0)).cast("bigint").alias("invalid"),
     )
-    merged = (
-        store.read("hourly", prev).unionByName(counts)
-        .groupBy("topic", "repo", "window_start")
-        .agg(F.sum("records").cast("bigint").alias("records"), F.sum("invalid").cast("bigint").alias("invalid"))
-    )
-    store.write("hourly", merged, batch_id)
+    store.append("hourly", counts, batch_id)
 
 
-def rejects_step(batch: DataFrame, store: GraphStore, prev: int | None, batch_id: int) -> None:
+def rejects_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
     """Write rejected records with their reasons and keep totals per repository, topic and reason."""
     checked = events.rejection_reasons(batch).where(~F.col("valid"))
     rejected = checked.select("record_id", "topic", "repo", "payload", "reasons")
     totals = rejected.select("repo", "topic", F.explode("reasons").alias("reason")).groupBy(
         "repo", "topic", "reason"
     ).agg(F.count(F.lit(1)).alias("records"))
-    merged = (
-        store.read("totals", prev).unionByName(totals)
-        .groupBy("repo", "topic", "reason").agg(F.sum("records").cast("bigint").alias("records"))
-    )
-    store.write("rejects", store.read("rejects", prev).unionByName(rejected), batch_id)
-    store.write("totals", merged, batch_id)
+    store.append("rejects", rejected, batch_id)
+    store.append("totals", totals, batch_id)

@@ -6,16 +6,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeweave.plans.incremental import GraphStore
+from codeweave.plans.tables import DeltaStore
 from codeweave.sources.eventlog import read_event_stream
 
 # A merge step: (decoded micro-batch, store, previous committed version or None, batch id) -> None.
-MergeStep = Callable[[DataFrame, GraphStore, "int | None", int], None]
+MergeStep = Callable[[DataFrame, DeltaStore, "int | None", int], None]
 
 
 def run_merge_stream(
     stream: DataFrame,
-    store: GraphStore,
+    store: DeltaStore,
     checkpoint: str,
     step: MergeStep,
     available_now: bool = True,
@@ -34,6 +34,7 @@ def run_merge_stream(
         try:
             step(batch, store, prev, batch_id)
             store.commit(batch_id)
+            store.compact(batch_id)
         finally:
             batch.unpersist()
 

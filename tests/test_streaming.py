@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from codeweave.operators import events
 from codeweave.plans import replay
-from codeweave.plans.incremental import GraphStore
+from codeweave.plans.tables import DeltaStore
 from codeweave.sources.eventlog import read_event_log
 from codeweave.streaming import catalog as stream_catalog
 from codeweave.streaming import graph_store as stream_graph
@@ -28,7 +28,7 @@ def _landing(spark, tables, parts=3):
 
 def _run(spark, landing, tables_schema, step, root=None):
     root = root or tempfile.mkdtemp(prefix="stream-")
-    store = GraphStore(spark, f"{root}/tables", tables_schema)
+    store = DeltaStore(spark, f"{root}/tables", tables_schema, compact_every=2)
     stream = runner.log_stream(spark, f"{landing}/*", glob=None, max_files=1)
     runner.run_merge_stream(stream, store, f"{root}/checkpoint", step)
     return store, root
@@ -39,7 +39,8 @@ def test_graph_stream_matches_batch_and_survives_restart(spark, tables):
     store, root = _run(spark, landing, stream_graph.GRAPH_TABLES, stream_graph.graph_step)
     assert len(store.committed_runs()) >= 2
     nodes, edges, _ = replay.stored_graph(log)
-    assert sorted(store.read("edges").select(*edges.columns).collect()) == sorted(edges.collect())
+    stored = stream_graph.stored_edges(store)
+    assert sorted(stored.select(*edges.columns).collect()) == sorted(edges.collect())
     assert sorted(store.read("nodes").select(*nodes.columns).collect()) == sorted(nodes.collect())
     counts = nodes.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
     assert sorted(stream_graph.type_counts(store).collect()) == sorted(counts.collect())
@@ -48,7 +49,7 @@ def test_graph_stream_matches_batch_and_survives_restart(spark, tables):
     assert store.latest() == before
     # stored and still-waiting edges together are all edges, without overlap
     latest = events.merge_edges(events.decode_edges(log))
-    assert store.read("edges").count() + store.read("pending").count() == latest.count()
+    assert stored.count() + store.read("pending").count() == latest.count()
 
 
 def test_catalog_stream_matches_batch(spark, tables):
