@@ -64,6 +64,13 @@ def _sql_int(path: str) -> str:
             f"THEN TRY_CAST(json_extract(payload, '$.{path}') AS INTEGER) END")
 
 
+def _sql_decoded(topic: str) -> str:
+    """Records of one topic with ``payload`` null unless it is valid JSON and ``ok`` when it is an object."""
+    return f"""(SELECT record_id, raw, payload, coalesce(json_type(payload) = 'OBJECT', false) AS ok
+   FROM (SELECT record_id, payload AS raw, CASE WHEN json_valid(payload) THEN payload END AS payload
+         FROM event_log WHERE topic = '{topic}'))"""
+
+
 # Reference SQL (DuckDB, the log registered as view event_log): node records as typed columns.
 DECODE_NODES_SQL = f"""
 SELECT record_id,
@@ -72,9 +79,38 @@ SELECT record_id,
   {_sql_text('properties.file_path')} AS file_path, {_sql_text('properties.ast_type')} AS ast_type,
   {_sql_text('properties.name')} AS name,
   {_sql_int('properties.line_number')} AS line_number, {_sql_int('properties.col_offset')} AS col_offset
-FROM (SELECT record_id, payload, coalesce(json_type(payload) = 'OBJECT', false) AS ok
-      FROM (SELECT record_id, CASE WHEN json_valid(payload) THEN payload END AS payload
-            FROM event_log WHERE topic = 'node_events'))
+FROM {_sql_decoded(NODE_TOPIC)}
+"""
+
+# Reference SQL (DuckDB): metadata records that are JSON objects, typed.
+DECODE_METADATA_SQL = f"""
+SELECT record_id, raw,
+  {_sql_text('file_path')} AS file_path, {_sql_text('file_hash')} AS file_hash, {_sql_int('loc')} AS loc,
+  {_sql_text('parse_status')} AS parse_status,
+  try_strptime({_sql_text('last_modified')}, '%Y-%m-%dT%H:%M:%SZ') AS last_modified,
+  try_strptime({_sql_text('event_time')}, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
+  {_sql_text('schema_version')} AS schema_version
+FROM {_sql_decoded(METADATA_TOPIC)} WHERE ok
+"""
+
+# Reference SQL (DuckDB): error records that are JSON objects, typed.
+DECODE_ERRORS_SQL = f"""
+SELECT record_id, raw,
+  {_sql_text('file_path')} AS file_path, {_sql_text('error_type')} AS error_type,
+  {_sql_text('error_message')} AS error_message, {_sql_text('stack_trace')} AS stack_trace,
+  try_strptime({_sql_text('event_time')}, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
+  {_sql_text('schema_version')} AS schema_version
+FROM {_sql_decoded(ERROR_TOPIC)} WHERE ok
+"""
+
+# Reference SQL (DuckDB): edge records with all three ids, latest per edge id.
+LATEST_EDGES_SQL = f"""
+SELECT * FROM (
+  SELECT record_id, {_sql_text('edge_id')} AS edge_id, {_sql_text('source_node_id')} AS source_node_id,
+         {_sql_text('target_node_id')} AS target_node_id
+  FROM {_sql_decoded(EDGE_TOPIC)})
+WHERE edge_id IS NOT NULL AND source_node_id IS NOT NULL AND target_node_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY edge_id ORDER BY record_id DESC) = 1
 """
 
 # Reference SQL (DuckDB): one stored node per id from its last arrival.
@@ -89,18 +125,8 @@ NODE_TYPE_COUNTS_SQL = f"SELECT type, count(*) AS count FROM ({MERGE_NODES_SQL})
 
 # Reference SQL (DuckDB): the file catalog, last arrival per path.
 CATALOG_SQL = f"""
-SELECT file_path, file_hash, loc, parse_status, last_modified, event_time, schema_version, record_id FROM (
-  SELECT record_id,
-    {_sql_text('file_path')} AS file_path, {_sql_text('file_hash')} AS file_hash, {_sql_int('loc')} AS loc,
-    {_sql_text('parse_status')} AS parse_status,
-    try_strptime({_sql_text('last_modified')}, '%Y-%m-%dT%H:%M:%SZ') AS last_modified,
-    try_strptime({_sql_text('event_time')}, '%Y-%m-%dT%H:%M:%SZ') AS event_time,
-    {_sql_text('schema_version')} AS schema_version
-  FROM (SELECT record_id, payload, coalesce(json_type(payload) = 'OBJECT', false) AS ok
-        FROM (SELECT record_id, CASE WHEN json_valid(payload) THEN payload END AS payload
-              FROM event_log WHERE topic = 'source_metadata_events'))
-  WHERE ok)
-WHERE file_path IS NOT NULL
+SELECT file_path, file_hash, loc, parse_status, last_modified, event_time, schema_version, record_id
+FROM ({DECODE_METADATA_SQL}) WHERE file_path IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY record_id DESC) = 1
 """
 

@@ -14,6 +14,11 @@ from codeweave.sources.files import table_path
 
 EVENT_LOG_SCHEMA = "record_id bigint, topic string, repo string, published_at timestamp, payload string"
 
+# Reference SQL (DuckDB, the log registered as view event_log): the earliest node record.
+PEEK_SQL = """
+SELECT record_id, published_at, payload FROM event_log WHERE topic = 'node_events' ORDER BY record_id LIMIT 1
+"""
+
 
 def read_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "event_log"))

@@ -21,6 +21,9 @@ DISCOVERY_EXCLUDED_DIRS = ["tests", "docs", "utils"]
 DISCOVERY_EXCLUDED_FILE = "setup.py"
 
 
+# Reference SQL (DuckDB, the listing registered as view source_files): every '.py' file.
+SCAN_SQL = "SELECT file_path, content, last_modified FROM source_files WHERE ends_with(file_path, '.py')"
+
 # Reference SQL (DuckDB, the listing registered as view source_files): files the ingest run parses.
 INGEST_SQL = """
 SELECT file_path, content, last_modified FROM (

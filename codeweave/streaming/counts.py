@@ -18,6 +18,15 @@ REJECT_TABLES = {
     "totals": TableSpec(REJECT_TOTALS_SCHEMA, "sum", ("repo", "topic", "reason"), ("records",)),
 }
 
+# Reference SQL (DuckDB, the log registered as view event_log): records per topic, repo and UTC hour.
+HOURLY_SQL = """
+SELECT topic, repo, time_bucket(INTERVAL '1 hour', published_at) AS window_start, count(*) AS records,
+       sum(CASE WHEN coalesce(json_type(CASE WHEN json_valid(payload) THEN payload END) = 'OBJECT', false)
+                THEN 0 ELSE 1 END) AS invalid
+FROM event_log
+GROUP BY topic, repo, time_bucket(INTERVAL '1 hour', published_at)
+"""
+
 
 def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
     """Add the batch's counts per tumbling UTC hour of broker time; late records still count."""
