@@ -247,6 +247,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ARROW_FOR_SPARK = {"string": pa.string(), "int": pa.int32(), "integer": pa.int32(), "bigint": pa.int64()}
 
 
+def parse_partitions(spark) -> int:
+    """Tasks the parse is spread over: ``codeweave.parse.partitions``, else four per core."""
+    return int(spark.conf.get("codeweave.parse.partitions", str(spark.sparkContext.defaultParallelism * 4)))
+
+
 def parse_sources(
     sources: DataFrame,
     carry: tuple[str, ...] = (),
@@ -267,7 +272,7 @@ def parse_sources(
     dtypes = dict(sources.dtypes)
     carry_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in carry]
     file_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in file_columns]
-    n = partitions or int(spark.conf.get("codeweave.parse.partitions", str(spark.sparkContext.defaultParallelism * 4)))
+    n = partitions or parse_partitions(spark)
     keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, "file_path", *carry)
     extra_ddl = "".join(f", {c} {dtypes[c]}" for c in (*carry, *file_columns))
     names, fnames = tuple(carry), tuple(file_columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from codeweave.functions.text import raw_hash
 from codeweave.operators import catalog, graph, syntax
-from codeweave.plans.stage import materialize
+from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.session import scratch_dir
 
 # Facts about each file computed JVM-side before the parse and returned on its outcome row.
@@ -30,8 +30,10 @@ def store_nodes(emitted_nodes: DataFrame, *order: str) -> DataFrame:
     payload = F.struct(
         F.col("node_label").alias("type"), "file_path", "ast_type", "name", "line_number", "col_offset", *order_cols,
     )
+    # an id embeds its file's path, so grouping by (file_path, id) is grouping by id,
+    # and needs no shuffle when the rows are already clustered by file
     return (
-        emitted_nodes.groupBy("node_id")
+        emitted_nodes.groupBy("file_path", "node_id")
         .agg(F.max_by(payload, F.struct(*order_cols)).alias("n"))
         .select("node_id", "n.*")
     )
@@ -42,7 +44,7 @@ def store_edges(emitted_edges: DataFrame, *order: str) -> DataFrame:
     order_cols = list(order) + ["emit_seq", "emit_sub"]
     payload = F.struct("source_node_id", "target_node_id", "edge_type", "properties", "file_path", *order_cols)
     return (
-        emitted_edges.groupBy("edge_id")
+        emitted_edges.groupBy("file_path", "edge_id")
         .agg(F.max_by(payload, F.struct(*order_cols)).alias("e"))
         .select("edge_id", "e.*")
     )
@@ -63,9 +65,13 @@ class GraphBuild:
             raw_hash("content").alias("raw_hash"), text_hash, loc,
             F.unix_micros(F.date_trunc("second", F.col("last_modified"))).alias("modified_us"),
         )
-        self.parsed = materialize(
-            syntax.parse_sources(facts, carry=self.carry, file_columns=FILE_FACTS), "parsed"
-        )
+        n = syntax.parse_partitions(self.sources.sparkSession)
+        parsed = syntax.parse_sources(facts, carry=self.carry, partitions=n, file_columns=FILE_FACTS)
+        if self.carry:
+            self.parsed = materialize(parsed, "parsed")
+        else:
+            # parse partitions are hash partitions of file_path: keep that known to the planner
+            self.parsed = materialize_bucketed(parsed, "parsed", n)
         self._edges: DataFrame | None = None
 
     # emitted rows -----------------------------------------------------------

@@ -18,3 +18,17 @@ def materialize(df: DataFrame, purpose: str, path: str | None = None) -> DataFra
     target = path or scratch_dir(spark, purpose)
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+
+def materialize_bucketed(df: DataFrame, purpose: str, buckets: int, column: str = "file_path") -> DataFrame:
+    """Write ``df`` as a table bucketed by ``column`` and read it back with its bucketing known.
+
+    Spark then plans every aggregation or window whose keys start with
+    ``column`` without a shuffle.  The table is external (its files live under the
+    checkpoint root) and is registered only under a generated temporary name.
+    """
+    spark = df.sparkSession
+    target = scratch_dir(spark, purpose)
+    name = "codeweave_" + target.rsplit("/", 1)[-1].replace("-", "_")
+    df.write.bucketBy(buckets, column).option("path", target).saveAsTable(name)
+    return spark.table(name)

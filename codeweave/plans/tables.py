@@ -97,9 +97,6 @@ class DeltaStore:
         kind = "s" if spec.policy == "snapshot" else "d"
         df.select(*spec.columns).write.mode("overwrite").parquet(f"{self.root}/{table}/{kind}{step}")
 
-    # Older name kept for callers that think in whole-table versions.
-    write = append
-
     def compact(self, step: int) -> None:
         """Write folded tables as new bases when enough deltas have piled up."""
         for table, spec in self.specs.items():
