@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from codeweave.operators import analysis, catalog, events, graph, logaudit, syntax
 from codeweave.plans import build, history, incremental, publish, replay
 from codeweave.plans import manifest_ingest as manifest_run
-from codeweave.plans.stage import materialize
+from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.plans.tables import DeltaStore
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
@@ -37,8 +37,9 @@ def _corpus(spark: SparkSession, tables_dir: str, include_tests: bool = False) -
 
 
 def _parsed_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse of the build corpus, written once so several layers can share it."""
-    return materialize(syntax.parse_sources(_corpus(spark, tables_dir)), "parsed")
+    """Parse of the build corpus, written once (bucketed by file) so several layers can share it."""
+    n = syntax.parse_partitions(spark)
+    return materialize_bucketed(syntax.parse_sources(_corpus(spark, tables_dir), partitions=n), "parsed", n)
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,8 +33,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def node_counts_by_type(nodes: DataFrame) -> DataFrame:
     """Distinct node ids per label, most frequent first, then by type."""
+    # ids embed their file, so (file_path, node_id) is as distinct as node_id and keeps
+    # rows that are already clustered by file from being shuffled
     return (
-        nodes.select("node_id", F.col("node_label").alias("type"))
+        nodes.select("file_path", "node_id", F.col("node_label").alias("type"))
         .distinct()
         .groupBy("type")
         .agg(F.count(F.lit(1)).alias("count"))
@@ -61,9 +63,8 @@ def id_collisions(parsed: DataFrame) -> DataFrame:
     """Ids visited more than once in a file, with how many AST self-loops they carry."""
     v = graph.with_node_ids(visits(parsed))
     return (
-        v.groupBy("node_id")
+        v.groupBy("file_path", "node_id")
         .agg(
-            F.min("file_path").alias("file_path"),
             F.min("ast_type").alias("ast_type"),
             F.count(F.lit(1)).alias("visits"),
             F.sum(F.when(F.col("parent_id") == F.col("node_id"), 1).otherwise(0)).cast("bigint").alias("self_loops"),
