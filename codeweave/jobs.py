@@ -549,3 +549,9 @@ def replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_idempotency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored tables after merging the whole log once and twice."""
     return replay.replay_idempotency(_log(spark, tables_dir))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, keys and keys stored twice in the node, edge and catalog tables merged from the log."""
+    nodes, edges, files_ = replay.stored_graph(_log(spark, tables_dir))
+    return logaudit.stored_duplicate_keys(nodes, edges, files_)

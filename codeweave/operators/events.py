@@ -289,6 +289,17 @@ def quarantine(log: DataFrame) -> DataFrame:
     return rejection_reasons(log).select("record_id", "topic", "valid", "reasons")
 
 
+def encode_events(rows: DataFrame, event_time: str, fields: list[str] | None = None) -> DataFrame:
+    """Serialise rows as event payloads: schema version and event time first, then ``fields``."""
+    cols = fields or rows.columns
+    return rows.select(
+        *rows.columns,
+        F.to_json(F.struct(
+            F.lit("1.0").alias("schema_version"), F.lit(event_time).alias("event_time"), *cols
+        )).alias("payload"),
+    )
+
+
 # -- keyed merges (last arrival wins) ----------------------------------------
 
 

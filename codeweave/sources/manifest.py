@@ -12,6 +12,17 @@ from codeweave.sources.files import discover_files, is_python_path
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
+def read_manifest(spark, path: str) -> DataFrame:
+    """A manifest text file as (line_no, line), line_no ascending in file order.
+
+    Text splits are read in file order and numbered by partition, so the ids
+    increase along the file without gathering it in one task.
+    """
+    return spark.read.text(path).select(
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")
+    )
+
+
 def clean_manifest_lines(lines: DataFrame) -> DataFrame:
     """(line_no, line) -> (line_no, path): trimmed, '\\' turned into '/', kept if a '.py' path."""
     path = F.regexp_replace(F.regexp_replace(F.col("line"), _EDGE_SPACE, ""), r"\\", "/")

@@ -92,3 +92,25 @@ def test_running_max_across_buckets(spark):
     )
     want = [("p", 0, None), ("p", 1, 5), ("p", 2, 5), ("p", 3, 9), ("p", 4, 9), ("p", 5, 9), ("p", 6, 9), ("q", 0, None)]
     assert got == want
+
+
+def test_encode_then_decode_round_trip(spark):
+    rows = spark.createDataFrame(
+        [("n1", "VARIABLE", ("a.py", "Name", "x", 3, 4)), ("n2", "AST_LOAD", ("a.py", "Load", "", 0, 0))],
+        "node_id string, node_label string, "
+        "properties struct<file_path:string, ast_type:string, name:string, line_number:int, col_offset:int>",
+    )
+    encoded = events.encode_events(rows, "2024-01-01T00:00:07Z").select(
+        F.lit(0).cast("bigint").alias("record_id"), F.lit("node_events").alias("topic"), F.lit("r").alias("repo"),
+        F.current_timestamp().alias("published_at"), "payload",
+    )
+    back = events.decode_nodes(encoded).collect()
+    assert sorted((r.node_id, r.node_label, r.file_path, r.name, r.line_number) for r in back) == [
+        ("n1", "VARIABLE", "a.py", "x", 3), ("n2", "AST_LOAD", "a.py", "", 0)
+    ]
+    assert all(r.valid for r in events.quarantine(encoded).collect())
+
+
+def test_duplicate_keys(spark):
+    table = spark.createDataFrame([("a",), ("b",), ("a",)], "node_id string")
+    assert [tuple(r) for r in logaudit.duplicate_keys(table, "node_id").collect()] == [("a", 2)]
