@@ -52,10 +52,15 @@ def store_edges(emitted_edges: DataFrame, *order: str) -> DataFrame:
 
 @dataclass
 class GraphBuild:
-    """The graph of a set of source rows (file_path, content, last_modified, *carry)."""
+    """The graph of a set of source rows (file_path, content, last_modified, *carry).
+
+    ``bucketed`` writes the parse as a table bucketed by file path, which pays
+    off for large builds; small incremental runs use a plain write.
+    """
 
     sources: DataFrame
     carry: tuple[str, ...] = ()
+    bucketed: bool = True
     parsed: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
@@ -67,10 +72,11 @@ class GraphBuild:
         )
         n = syntax.parse_partitions(self.sources.sparkSession)
         parsed = syntax.parse_sources(facts, carry=self.carry, partitions=n, file_columns=FILE_FACTS)
-        if self.carry:
+        if self.carry or not self.bucketed:
             self.parsed = materialize(parsed, "parsed")
         else:
-            # parse partitions are hash partitions of file_path: keep that known to the planner
+            # parse partitions are hash partitions of file_path: keep that known to the planner,
+            # so per-file merges and windows over a large build need no shuffle
             self.parsed = materialize_bucketed(parsed, "parsed", n)
         self._edges: DataFrame | None = None
 
