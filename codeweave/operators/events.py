@@ -131,16 +131,21 @@ QUALIFY row_number() OVER (PARTITION BY file_path ORDER BY record_id DESC) = 1
 """
 
 
-def with_payload(log: DataFrame) -> DataFrame:
+def with_payload(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add ``v``: the payload as a VARIANT when it is a JSON object, else null.
 
     The parse runs once per record: ``inline`` of a one-element array is a
     generator, which the optimizer does not fold into later projections, so the
-    many field lookups below all read the same parsed value.
+    many field lookups below all read the same parsed value.  Only ``keep``
+    (default: every column) and ``payload`` pass the generator, so the scan
+    below reads no other column.
     """
+    cols = list(keep) if keep is not None else list(log.columns)
+    if "payload" not in cols:
+        cols.append("payload")
     parsed = F.try_parse_json(F.col("payload"))
     is_object = F.col("payload").rlike("^[ \\t\\r\\n]*[{]")
-    row = F.struct(*[F.col(c) for c in log.columns], F.when(is_object, parsed).alias("v"))
+    row = F.struct(*[F.col(c) for c in cols], F.when(is_object, parsed).alias("v"))
     return log.select(F.inline(F.array(row)))
 
 
@@ -179,7 +184,7 @@ def topic(log: DataFrame, name: str) -> DataFrame:
 
 def decode_nodes(log: DataFrame) -> DataFrame:
     """Node records as typed columns; undecodable payloads give nulls."""
-    return with_payload(topic(log, NODE_TOPIC)).select(
+    return with_payload(topic(log, NODE_TOPIC), ["record_id"]).select(
         "record_id",
         text("schema_version").alias("schema_version"),
         text("event_time").alias("event_time"),
@@ -195,7 +200,7 @@ def decode_nodes(log: DataFrame) -> DataFrame:
 
 def decode_edges(log: DataFrame) -> DataFrame:
     """Edge records as typed columns (properties as a text map)."""
-    return with_payload(topic(log, EDGE_TOPIC)).select(
+    return with_payload(topic(log, EDGE_TOPIC), ["record_id"]).select(
         "record_id",
         text("schema_version").alias("schema_version"),
         text("event_time").alias("event_time"),
@@ -210,7 +215,7 @@ def decode_edges(log: DataFrame) -> DataFrame:
 
 def decode_metadata(log: DataFrame) -> DataFrame:
     """Metadata records with times as UTC timestamps; only JSON objects."""
-    return with_payload(topic(log, METADATA_TOPIC)).where(F.col("v").isNotNull()).select(
+    return with_payload(topic(log, METADATA_TOPIC), ["record_id"]).where(F.col("v").isNotNull()).select(
         "record_id",
         text("file_path").alias("file_path"),
         text("file_hash").alias("file_hash"),
@@ -224,7 +229,7 @@ def decode_metadata(log: DataFrame) -> DataFrame:
 
 def decode_errors(log: DataFrame) -> DataFrame:
     """Parser error records; only JSON objects."""
-    return with_payload(topic(log, ERROR_TOPIC)).where(F.col("v").isNotNull()).select(
+    return with_payload(topic(log, ERROR_TOPIC), ["record_id"]).where(F.col("v").isNotNull()).select(
         "record_id",
         text("file_path").alias("file_path"),
         text("error_type").alias("error_type"),
@@ -247,7 +252,7 @@ def _type_column(path: str) -> str:
     return "t_" + path.replace(".", "__")
 
 
-def rejection_reasons(log: DataFrame) -> DataFrame:
+def rejection_reasons(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Every record with its sorted, distinct reasons; empty reasons mean valid.
 
     The JSON type of every known field is computed once per record in one
@@ -256,9 +261,9 @@ def rejection_reasons(log: DataFrame) -> DataFrame:
     paths = sorted({p for fields in KNOWN_FIELDS.values() for p, _ in fields} | {
         f for fields in REQUIRED.values() for f in fields
     })
-    passthrough = [c for c in log.columns if c not in ("record_id", "topic")]
+    passthrough = [c for c in (keep if keep is not None else log.columns) if c not in ("record_id", "topic")]
     # generator barriers keep the optimizer from pasting the type lookups into every rule
-    typed = with_payload(log).select(F.inline(F.array(F.struct(
+    typed = with_payload(log, ["record_id", "topic", *passthrough]).select(F.inline(F.array(F.struct(
         "record_id", "topic", *passthrough,
         F.col("v").isNull().alias("bad_json"),
         *[json_type(p).alias(_type_column(p)) for p in paths],
@@ -286,7 +291,7 @@ def rejection_reasons(log: DataFrame) -> DataFrame:
 
 def quarantine(log: DataFrame) -> DataFrame:
     """(record_id, topic, valid, reasons) for every record."""
-    return rejection_reasons(log).select("record_id", "topic", "valid", "reasons")
+    return rejection_reasons(log, keep=[]).select("record_id", "topic", "valid", "reasons")
 
 
 def encode_events(rows: DataFrame, event_time: str, fields: list[str] | None = None) -> DataFrame:

@@ -30,7 +30,7 @@ GROUP BY topic, repo, time_bucket(INTERVAL '1 hour', published_at)
 
 def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
     """Add the batch's counts per tumbling UTC hour of broker time; late records still count."""
-    flagged = events.with_payload(batch)
+    flagged = events.with_payload(batch, ["topic", "repo", "published_at"])
     counts = flagged.groupBy(
         "topic", "repo", F.window("published_at", "1 hour").start.alias("window_start")
     ).agg(
@@ -42,7 +42,7 @@ def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id:
 
 def rejects_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
     """Write rejected records with their reasons and keep totals per repository, topic and reason."""
-    checked = events.rejection_reasons(batch).where(~F.col("valid"))
+    checked = events.rejection_reasons(batch, keep=["repo", "payload"]).where(~F.col("valid"))
     rejected = checked.select("record_id", "topic", "repo", "payload", "reasons")
     totals = rejected.select("repo", "topic", F.explode("reasons").alias("reason")).groupBy(
         "repo", "topic", "reason"
