@@ -59,3 +59,27 @@ def test_catalog_stream_matches_batch(spark, tables):
     assert sorted(store.read("catalog").select(*want.columns).collect()) == sorted(want.collect())
     changes = store.read("changes")
     assert changes.where("change = 'insert'").count() == want.count()
+
+
+def test_pending_report_matches_first_sightings(spark, tables):
+    log, landing = _landing(spark, tables)
+    store, _ = _run(spark, landing, stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    got = {(r.edge_id, r.first_seen, r.admitted_at, r.still_pending)
+           for r in stream_graph.pending_report(store).collect()}
+    # brute force over the decoded log, in plain Python
+    first_node = {}
+    for r in events.decode_nodes(log).where("node_id IS NOT NULL").collect():
+        first_node[r.node_id] = min(first_node.get(r.node_id, r.record_id), r.record_id)
+    edges = {}
+    for r in events.decode_edges(log).where(
+        "edge_id IS NOT NULL AND source_node_id IS NOT NULL AND target_node_id IS NOT NULL"
+    ).collect():
+        first, last = edges.get(r.edge_id, (r.record_id, r))
+        edges[r.edge_id] = (min(first, r.record_id), r if r.record_id >= last.record_id else last)
+    want = set()
+    for edge_id, (first, last) in edges.items():
+        s, t = first_node.get(last.source_node_id), first_node.get(last.target_node_id)
+        done = max(s, t) if s is not None and t is not None else None
+        if done is None or done > first:
+            want.add((edge_id, first, done, done is None))
+    assert got == want
