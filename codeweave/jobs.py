@@ -294,8 +294,20 @@ def merge_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and rejection reasons of every record."""
-    return events.quarantine(_log(spark, tables_dir))
+    """Validity and rejection reasons of every record.
+
+    Rejected records are written with their reasons to a quarantine table, and
+    only valid records are merged into node, edge and catalog tables.
+    """
+    log = _log(spark, tables_dir)
+    root = scratch_dir(spark, "quarantine")
+    report = materialize(events.quarantine(log), "quarantine-report")
+    valid, rejected = events.split_valid(log)
+    rejected.write.parquet(f"{root}/rejected")
+    nodes, edges, files_ = replay.stored_graph(valid)
+    for name, df in [("nodes", nodes), ("edges", edges), ("files", files_)]:
+        df.write.parquet(f"{root}/{name}")
+    return report
 
 
 def topic_volume_by_repo_day(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -289,6 +289,14 @@ def rejection_reasons(log: DataFrame, keep: list[str] | None = None) -> DataFram
     return checked.withColumn("valid", F.size("reasons") == 0)
 
 
+def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid records as they came, rejected records with their reasons)."""
+    checked = rejection_reasons(log)
+    valid = checked.where("valid").select(*log.columns)
+    rejected = checked.where(~F.col("valid")).select(*log.columns, "reasons")
+    return valid, rejected
+
+
 def quarantine(log: DataFrame) -> DataFrame:
     """(record_id, topic, valid, reasons) for every record."""
     return rejection_reasons(log, keep=[]).select("record_id", "topic", "valid", "reasons")

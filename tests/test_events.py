@@ -114,3 +114,12 @@ def test_encode_then_decode_round_trip(spark):
 def test_duplicate_keys(spark):
     table = spark.createDataFrame([("a",), ("b",), ("a",)], "node_id string")
     assert [tuple(r) for r in logaudit.duplicate_keys(table, "node_id").collect()] == [("a", 2)]
+
+
+def test_split_valid(spark):
+    rows = [("node_events", NODE % ("n1", 1)), ("node_events", "{bad"), ("node_events", NODE % ("n2", '"x"'))]
+    valid, rejected = events.split_valid(log(spark, rows))
+    assert [r.record_id for r in valid.collect()] == [0]
+    assert sorted((r.record_id, tuple(r.reasons)) for r in rejected.collect()) == [
+        (1, ("bad_json",)), (2, ("bad_type:line_number",))
+    ]
