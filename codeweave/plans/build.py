@@ -61,6 +61,7 @@ class GraphBuild:
     sources: DataFrame
     carry: tuple[str, ...] = ()
     bucketed: bool = True
+    partitions: int | None = None
     parsed: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
@@ -70,7 +71,7 @@ class GraphBuild:
             raw_hash("content").alias("raw_hash"), text_hash, loc,
             F.unix_micros(F.date_trunc("second", F.col("last_modified"))).alias("modified_us"),
         )
-        n = syntax.parse_partitions(self.sources.sparkSession)
+        n = self.partitions or syntax.parse_partitions(self.sources.sparkSession)
         parsed = syntax.parse_sources(facts, carry=self.carry, partitions=n, file_columns=FILE_FACTS)
         if self.carry or not self.bucketed:
             self.parsed = materialize(parsed, "parsed")
