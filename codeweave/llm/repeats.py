@@ -42,14 +42,14 @@ def with_row_key(documents: DataFrame, id_column: str = "doc_id", text_column: s
     """``row_key, id, text, document``: the row as a struct beside a key of its id and text.
 
     Rows with equal id and text share a key and get equal results; different
-    texts under one id are told apart.  The result is partitioned by the key.
+    texts under one id are told apart.
     """
     return documents.select(
         F.xxhash64(F.col(id_column), F.col(text_column)).alias("row_key"),
         F.col(id_column).cast("long").alias("id"),
         F.col(text_column).alias("text"),
         F.struct(*[F.col(f"`{name}`") for name in documents.columns if name != text_column]).alias("document"),
-    ).repartition("row_key")
+    )
 
 
 def part_count(documents: DataFrame, text_column: str = "text") -> int:
@@ -100,12 +100,12 @@ def _gather(batches: Iterable[pa.RecordBatch], columns: list[str]) -> list[np.nd
 
 
 def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Anchors whose hash another anchor has too, as ``row_key, starts``."""
+    """Anchors whose hash another anchor has too, one row each."""
     unsettled = []
     for batch in batches:
         known = batch.filter(batch.column("settled"))
         if known.num_rows:
-            yield _starts_by_row(flat_lists(known.column("row_keys")), flat_lists(known.column("starts")))
+            yield _rows(row_key=flat_lists(known.column("row_keys")), start=flat_lists(known.column("starts")))
         unsettled.append(batch.filter(pa.compute.invert(batch.column("settled"))))
     columns = _gather(unsettled, ["prints", "row_keys", "starts"])
     if not columns:
@@ -116,12 +116,11 @@ def _shared_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     shared = np.zeros(len(prints), bool)
     shared[order[1:][equal]] = True
     shared[order[:-1][equal]] = True
-    yield _starts_by_row(keys[shared], starts[shared])
+    yield _rows(row_key=keys[shared], start=starts[shared])
 
 
-def _starts_by_row(keys: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-    found, lists = group_lists(keys, starts)
-    return pa.RecordBatch.from_arrays([pa.array(found), *lists], ["row_key", "starts"])
+def _rows(**columns: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column) for column in columns.values()], list(columns))
 
 
 def runs_around(words: Words, bounds_of_lists: np.ndarray, anchors: np.ndarray, width: int, reach: int) -> np.ndarray:
@@ -149,11 +148,6 @@ def _earliest(runs: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np
     return leader, (ids != ids[leader]) | (starts != starts[leader])
 
 
-def _later_rows(keys, starts, first_ids, first_starts) -> pa.RecordBatch:
-    found, lists = group_lists(keys, starts, first_ids, first_starts)
-    return pa.RecordBatch.from_arrays([pa.array(found), *lists], ["row_key", "starts", "first_ids", "first_starts"])
-
-
 def _run_rows(width: int, reach: int, parts: int):
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in text_slices(batches):
@@ -188,13 +182,15 @@ def _later_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled = pa.compute.is_valid(batch.column("first_ids"))
         known = batch.filter(settled)
         if known.num_rows:
-            yield _later_rows(*(flat_lists(known.column(x)) for x in ("row_keys", "starts", "first_ids", "first_starts")))
+            yield _rows(row_key=flat_lists(known.column("row_keys")), start=flat_lists(known.column("starts")),
+                        first_id=flat_lists(known.column("first_ids")), first_start=flat_lists(known.column("first_starts")))
         open_rows.append(batch.filter(pa.compute.invert(settled)))
     columns = _gather(open_rows, ["runs", "row_keys", "ids", "starts"])
     if columns:
         runs, keys, ids, starts = columns
         leader, later = _earliest(runs, ids, starts)
-        yield _later_rows(keys[later], starts[later], ids[leader[later]], starts[leader[later]])
+        leader = leader[later]
+        yield _rows(row_key=keys[later], start=starts[later], first_id=ids[leader], first_start=starts[leader])
 
 
 def later_repeats(keyed: DataFrame, width: int, choose: AnchorChoice, anchor_words: int, parts: int) -> DataFrame:
@@ -203,22 +199,24 @@ def later_repeats(keyed: DataFrame, width: int, choose: AnchorChoice, anchor_wor
     ``keyed`` comes from ``with_row_key``; ``choose(words, hashes)`` returns the word
     indexes of the anchors, each followed by ``anchor_words`` words of its text.  A
     null id counts as the largest.  ``first_*`` name an earlier occurrence of each run.
+
+    The texts are shuffled once: joins on ``row_key`` read all of ``keyed``'s columns,
+    here and in callers, so that Spark reuses the same exchange for each of them.
     """
     anchors = (
         keyed.select("row_key", "text")
         .mapInArrow(_anchor_rows(choose, anchor_words, parts),
                     "part int, settled boolean, prints array<int>, row_keys array<long>, starts array<int>")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_shared_anchors, "row_key long, starts array<int>")
-        .groupBy("row_key").agg(F.flatten(F.collect_list("starts")).alias("anchors"))
+        .mapInArrow(_shared_anchors, "row_key long, start int")
+        .groupBy("row_key").agg(F.collect_list("start").alias("anchors"))
     )
     return (
-        keyed.select("row_key", "id", "text").join(anchors.hint("shuffle_hash"), "row_key")
+        keyed.repartition("row_key").join(anchors.hint("shuffle_hash"), "row_key")
         .mapInArrow(_run_rows(width, width - anchor_words, parts),
                     "part int, runs array<long>, row_keys array<long>, ids array<long>, starts array<int>, "
                     "first_ids array<long>, first_starts array<int>")
         .repartitionById(parts, F.col("part"))
-        .mapInArrow(_later_runs, "row_key long, starts array<int>, first_ids array<long>, first_starts array<int>")
-        .groupBy("row_key").agg(*[F.flatten(F.collect_list(name)).alias(name)
-                                  for name in ("starts", "first_ids", "first_starts")])
+        .mapInArrow(_later_runs, "row_key long, start int, first_id long, first_start int")
+        .groupBy("row_key").agg(*[F.collect_list(name).alias(f"{name}s") for name in ("start", "first_id", "first_start")])
     )

@@ -81,7 +81,7 @@ def drop_repeated_runs(documents: DataFrame, width: int = 20, id_column: str = "
     anchor_words = width - PERIOD + 1
     keyed = with_row_key(documents, id_column, text_column)
     repeats = later_repeats(keyed, width, _cover_positions(anchor_words), anchor_words, part_count(documents, text_column))
-    joined = keyed.join(repeats.select("row_key", "starts").hint("shuffle_hash"), "row_key", "left").select("document", "text", "starts")
+    joined = keyed.repartition("row_key").join(repeats.select("row_key", "starts").hint("shuffle_hash"), "row_key", "left")
     schema = StructType([
         joined.schema["document"], StructField("text", StringType()), StructField("n_words", LongType()),
         StructField("n_removed", LongType()), StructField("kept_sha256", StringType())])
