@@ -21,6 +21,10 @@ _LONG_WORD = 256
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+# ASCII letters in lower case, ASCII punctuation as white space, everything else unchanged.
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[0x41:0x5B] += 0x20
+_FOLDED[[*range(0x21, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = 0x20
 _LOW_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [(1 << 64) - 1], dtype=np.uint64)
 _MULTIPLIER_A = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIER_B = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -52,8 +56,11 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit:
                 yield batch.slice(low, high - low)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of every text of an Arrow string column; null texts have none."""
+def split_words(texts: pa.Array, fold: bool = False) -> Words:
+    """Words of every text of an Arrow string column; null texts have none.
+
+    With ``fold``, ASCII case and punctuation make no difference.
+    """
     if texts.null_count:
         texts = pc.fill_null(texts, "")
     texts = texts.cast(pa.large_string())
@@ -63,6 +70,8 @@ def split_words(texts: pa.Array) -> Words:
     data = np.zeros(size + _PADDING, np.uint8)
     if size:
         data[:size] = np.frombuffer(data_buffer, np.uint8)[offsets[0]: offsets[-1]]
+    if fold:
+        data[:size] = _FOLDED[data[:size]]
     offsets = offsets - offsets[0]
     inside = ~_IS_SPACE[data[:size]]
     first, last = np.ones(size, bool), np.ones(size, bool)
