@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,12 @@ class WordTokens(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def _word_tokens(path: str) -> WordTokens:
+    """The words encoded so far, kept while a Python worker runs one task after another."""
+    return WordTokens(path)
+
+
 def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", with_ids: bool = False) -> DataFrame:
     """Each document's token ids and a closing id 0, cut into pieces only where longer than a sequence.
 
@@ -81,7 +88,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
     size = SEQUENCE_TOKENS * 4
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(tokenizer)
+        tokens = _word_tokens(tokenizer)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
