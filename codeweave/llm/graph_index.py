@@ -14,7 +14,9 @@ import numpy as np
 
 DEGREE = 32
 BUILD_BEAM = 96
-RELAXATION = 1.2
+# Of squared distances.
+RELAXATION = 1.5
+ENTRIES = 16
 _BATCH = 512
 _EXPANDED_PER_STEP = 4
 
@@ -104,11 +106,16 @@ def _add_reverse_edges(points: np.ndarray, graph: np.ndarray, sources: np.ndarra
 
 
 def build_graph(points: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """``(graph, entries)`` for points of equal length; entries are a few points to start searches from."""
+    """``(graph, entries)`` for points from ``equal_length``.
+
+    Searches start from the entries: some points at random, and some of the originally
+    longest vectors, which have the largest inner products with many queries.
+    """
     random = np.random.default_rng(seed)
     order = random.permutation(len(points))
     graph = np.full((len(points) + 1, DEGREE), -1, np.int64)
-    entries = order[: min(len(points), 16)]
+    longest = np.argsort(points[:, -1], kind="stable")[:ENTRIES]
+    entries = np.unique(np.concatenate([order[:ENTRIES], longest]))
     done = 0
     while done < len(order):
         batch = order[done: done + min(_BATCH, max(16, done))]

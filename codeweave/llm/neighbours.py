@@ -21,7 +21,7 @@ from codeweave.plans.stage import materialize
 
 SHARD_VECTORS = 8192
 QUERIES_PER_BLOCK = 2048
-SEARCH_BEAM = 128
+SEARCH_BEAM = 192
 
 
 def usable_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:
