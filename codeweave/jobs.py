@@ -47,6 +47,11 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return syntax.parse_sources(_corpus(spark, tables_dir))
 
 
+def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each file of the build corpus parses; no syntax rows leave Python."""
+    return syntax.outcomes(syntax.parse_sources(_corpus(spark, tables_dir), emit_visits=False))
+
+
 # -- sources ------------------------------------------------------------------
 
 def scan_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,18 +258,18 @@ def full_graph_build(spark: SparkSession, tables_dir: str, include_tests: bool =
 def file_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog records of files that parse."""
     corpus = _corpus(spark, tables_dir)
-    parsed = syntax.parse_sources(corpus.select("file_path", "content"))
+    parsed = syntax.parse_sources(corpus.select("file_path", "content"), emit_visits=False)
     return catalog.file_metadata(corpus, syntax.outcomes(parsed))
 
 
 def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One error row per file that cannot be read or parsed."""
-    return catalog.parse_errors(syntax.outcomes(_parsed(spark, tables_dir)))
+    return catalog.parse_errors(_outcomes(spark, tables_dir))
 
 
 def error_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing files per error type with one example path."""
-    return analysis.error_type_summary(catalog.parse_errors(syntax.outcomes(_parsed(spark, tables_dir))))
+    return analysis.error_type_summary(catalog.parse_errors(_outcomes(spark, tables_dir)))
 
 
 # -- event log ----------------------------------------------------------------

@@ -212,30 +212,25 @@ def enclosing_function(parsed: DataFrame) -> DataFrame:
     )
 
 
-def function_ancestry(functions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def function_ancestry(functions: DataFrame) -> DataFrame:
     """Pairs (seq, ancestor_seq) of every function with itself and each enclosing function.
 
     Built by repeated joins over the function table only (far smaller than the
-    syntax table); each round climbs one nesting level, and the loop stops when a
-    round finds no new pair.  Every round is written out, so the plan stays flat.
+    syntax table).  ``jumps`` leads each function 1, 2, 4, ... levels up, so any
+    nesting depth takes a logarithmic number of rounds; each is written out, so the
+    plan stays flat.
     """
-    parents = functions.select("file_path", "seq", "func_seq")
-    pairs = parents.select("file_path", "seq", F.col("seq").alias("ancestor_seq"))
-    frontier = parents.where(F.col("func_seq").isNotNull()).select(
-        "file_path", "seq", F.col("func_seq").alias("ancestor_seq")
-    )
-    for _ in range(max_rounds):
-        frontier = materialize(frontier, "ancestry")
-        if frontier.isEmpty():
-            break
-        pairs = pairs.unionByName(frontier)
-        up = parents.select("file_path", F.col("seq").alias("ancestor_seq"), F.col("func_seq").alias("next_seq"))
-        frontier = (
-            frontier.join(up, ["file_path", "ancestor_seq"])
-            .where(F.col("next_seq").isNotNull())
-            .select("file_path", "seq", F.col("next_seq").alias("ancestor_seq"))
-        )
-    return pairs
+    pairs = functions.select("file_path", "seq", F.col("seq").alias("ancestor_seq"))
+    jumps = functions.where(F.col("func_seq").isNotNull()).select("file_path", "seq", F.col("func_seq").alias("up"))
+    while True:
+        jumps = materialize(jumps, "ancestry-jumps")
+        if jumps.isEmpty():
+            return pairs
+        above = pairs.select("file_path", F.col("seq").alias("up"), "ancestor_seq")
+        farther = jumps.join(above, ["file_path", "up"]).select("file_path", "seq", "ancestor_seq")
+        pairs = materialize(pairs.unionByName(farther), "ancestry")
+        onward = jumps.select("file_path", F.col("seq").alias("up"), F.col("up").alias("next_up"))
+        jumps = jumps.join(onward, ["file_path", "up"]).select("file_path", "seq", F.col("next_up").alias("up"))
 
 
 def function_sizes(parsed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ METADATA_TOPIC = "source_metadata_events"
 ERROR_TOPIC = "parser_error_events"
 TOPICS = [NODE_TOPIC, EDGE_TOPIC, METADATA_TOPIC, ERROR_TOPIC]
 
-WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"  # e.g. 2024-01-01T00:00:07Z, always UTC
+WIRE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"  # e.g. 2024-01-01T00:00:07Z, always UTC
 
 # Fields each topic requires (absent or JSON null is an error).
 REQUIRED = {
@@ -51,6 +51,7 @@ KNOWN_FIELDS = {
     ],
 }
 
+_END_MARK = "end of payload"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -143,10 +144,15 @@ def with_payload(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     cols = list(keep) if keep is not None else list(log.columns)
     if "payload" not in cols:
         cols.append("payload")
-    parsed = F.try_parse_json(F.col("payload"))
+    # The parser ignores text after the first value.  Inside an array, the mark that
+    # follows the payload comes second only if the payload is exactly one value.
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END_MARK}"]')))
     is_object = F.col("payload").rlike("^[ \\t\\r\\n]*[{]")
-    row = F.struct(*[F.col(c) for c in cols], F.when(is_object, parsed).alias("v"))
-    return log.select(F.inline(F.array(row)))
+
+    def row(frame: Column) -> Column:
+        alone = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+        return F.struct(*[F.col(c) for c in cols], F.when(is_object & alone, F.try_variant_get(frame, "$[0]", "variant")).alias("v"))
+    return log.select(F.inline(F.transform(F.array(framed), row)))
 
 
 def json_type(path: str, v: str = "v") -> Column:

@@ -82,7 +82,7 @@ class SourceTreeReader(DataSourceReader):
             try:
                 with os.scandir(directory) as it:
                     for entry in it:
-                        if entry.is_file(follow_symlinks=False):
+                        if not entry.is_dir():  # links to files count, as in os.walk below
                             yield entry.path
             except OSError:
                 return
@@ -98,10 +98,9 @@ class SourceTreeReader(DataSourceReader):
                 if self.suffix and not os.path.basename(path).endswith(self.suffix):
                     continue
                 try:
-                    stat = os.stat(path, follow_symlinks=False)
-                    modified = datetime.fromtimestamp(stat.st_mtime, tz=timezone.utc)
+                    modified = datetime.fromtimestamp(os.stat(path).st_mtime, tz=timezone.utc)
                 except OSError:
-                    continue
+                    modified = None  # unreadable files stay, like those whose content cannot be read
                 try:
                     with open(path, "rb") as fh:
                         content = fh.read()

@@ -44,7 +44,7 @@ def run_merge_stream(
     query.awaitTermination()
 
 
-def log_stream(spark: SparkSession, location: str, glob: str | None = "event_log.parquet",
-               max_files: int | None = None) -> DataFrame:
-    """The event log folder as a stream (by default only the ``event_log.parquet`` file(s))."""
-    return read_event_stream(spark, location, glob=glob, max_files=max_files)
+def log_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
+    """The table ``event_log`` as a stream, whether it is one Parquet file or a folder of part files."""
+    # A stream must start from a folder or a pattern; this pattern matches just the table's own name.
+    return read_event_stream(spark, f"{tables_dir}/event_log.parque[t]", max_files=max_files)

@@ -238,3 +238,20 @@ def test_reachability_and_components(spark, walks):
                         seen.add(x)
                         stack.append(x)
             assert comps[(path, v)] == (min(seen), len(seen))
+
+
+def test_function_sizes_at_any_nesting_depth(spark):
+    depth = 80
+    text = "".join(" " * i + f"def f{i}():\n" for i in range(depth)) + " " * depth + "pass\n"
+    parsed = syntax.parse_sources(sources_df(spark, {"deep.py": text.encode()}))
+    outer = analysis.function_sizes(parsed).where("name = 'f0'").first()
+    tree = ast.parse(text)
+    assert outer.visits == sum(1 for _ in ast.walk(tree)) - 1 and outer.last_line == depth + 1
+
+
+def test_stored_node_counts_by_type(spark):
+    parsed = syntax.parse_sources(sources_df(spark, {"a.py": b"x = 1\nprint(x)\n"}))
+    counts = {tuple(r) for r in analysis.node_counts_by_type(graph.graph_nodes(parsed)).collect()}
+    assert counts == {
+        ("AST_MODULE", 1), ("AST_ASSIGN", 1), ("VARIABLE", 3), ("AST_CONSTANT", 1), ("AST_EXPR", 1), ("EXPRESSION", 1),
+        ("AST_STORE", 1), ("AST_LOAD", 1)}

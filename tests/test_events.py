@@ -51,9 +51,9 @@ def test_merge_is_idempotent_and_order_free(spark):
     rows = [("node_events", NODE % (f"n{i % 5}", i)) for i in range(40)]
     base = log(spark, rows)
     once = sorted(events.merge_nodes(events.decode_nodes(base)).collect())
-    shuffled = rows[:]
+    shuffled = base.unionByName(base).collect()
     random.Random(7).shuffle(shuffled)
-    twice = events.merge_nodes(events.decode_nodes(base.unionByName(base))).collect()
+    twice = events.merge_nodes(events.decode_nodes(spark.createDataFrame(shuffled, base.schema))).collect()
     assert once == sorted(twice)
     assert [r.line_number for r in once] == [35, 36, 37, 38, 39]
 
@@ -123,3 +123,14 @@ def test_split_valid(spark):
     assert sorted((r.record_id, tuple(r.reasons)) for r in rejected.collect()) == [
         (1, ("bad_json",)), (2, ("bad_type:line_number",))
     ]
+
+
+def test_payload_must_be_one_object_with_utc_times(spark):
+    good = NODE % ("n1", 1)
+    rows = [("node_events", text) for text in (
+        good, " " + good + " \n", good + " more", good + good, good + "}", good + ", " + good)]
+    log_rows = log(spark, rows)
+    reasons = [r.reasons for r in events.quarantine(log_rows).orderBy("record_id").collect()]
+    assert reasons == [[], [], *[["bad_json"]] * 4]
+    times = spark.createDataFrame([("2024-01-01T00:00:07Z",), ("2024-01-01T00:00:07+02",)], "t string")
+    assert [r.t is None for r in times.select(events.wire_time(F.col("t")).alias("t")).collect()] == [False, True]

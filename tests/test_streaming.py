@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from codeweave.operators import events
 from codeweave.plans import replay
 from codeweave.plans.tables import DeltaStore
-from codeweave.sources.eventlog import read_event_log
+from codeweave.sources.eventlog import read_event_log, read_event_stream
 from codeweave.streaming import catalog as stream_catalog
 from codeweave.streaming import graph_store as stream_graph
 from codeweave.streaming import runner
@@ -29,7 +29,7 @@ def _landing(spark, tables, parts=3):
 def _run(spark, landing, tables_schema, step, root=None):
     root = root or tempfile.mkdtemp(prefix="stream-")
     store = DeltaStore(spark, f"{root}/tables", tables_schema, compact_every=2)
-    stream = runner.log_stream(spark, f"{landing}/*", glob=None, max_files=1)
+    stream = read_event_stream(spark, f"{landing}/*", max_files=1)
     runner.run_merge_stream(stream, store, f"{root}/checkpoint", step)
     return store, root
 
@@ -83,3 +83,15 @@ def test_pending_report_matches_first_sightings(spark, tables):
         if done is None or done > first:
             want.add((edge_id, first, done, done is None))
     assert got == want
+
+
+def test_log_stream_reads_a_folder_of_part_files(spark, tables):
+    root = tempfile.mkdtemp(prefix="tables-")
+    log = read_event_log(spark, tables)
+    log.repartition(3).write.parquet(f"{root}/event_log.parquet")
+    checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
+    seen = []
+    query = (runner.log_stream(spark, root).writeStream.foreachBatch(lambda batch, _: seen.append(batch.count()))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(seen) == log.count() > 0

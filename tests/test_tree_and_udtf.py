@@ -51,3 +51,13 @@ def test_syntax_udtf_equals_syntax_table(spark):
     table = syntax.syntax_table(syntax.parse_sources(src)).collect()
     assert sorted(tuple(r) for r in rows) == sorted(tuple(r) for r in table)
     assert {r.file_path for r in rows} == {"a.py"}
+
+
+def test_linked_files_do_not_depend_on_partitions(spark):
+    root, files = make_tree()
+    python_file = next(path for path in files if path.endswith(".py"))
+    os.symlink(os.path.join(root, python_file), os.path.join(root, "repo", "linked.py"))
+    os.symlink(os.path.join(root, "nowhere.py"), os.path.join(root, "repo", "broken.py"))
+    few, many = ({(r.file_path, None if r.content is None else bytes(r.content)) for r in read_tree(spark, root, min_partitions=n).collect()}
+                 for n in (1, 40))
+    assert few == many >= {("repo/linked.py", files[python_file]), ("repo/broken.py", None)}
