@@ -103,9 +103,11 @@ def search(index: DataFrame, queries: DataFrame, neighbours: int = 20) -> DataFr
     grouped = (
         distinct.groupBy(F.size("vector").alias("size"), F.pmod("key", F.lit(blocks)).alias("block"))
         .agg(F.collect_list(F.struct("key", "vector")).alias("rows"))
-        .select("size", F.col("rows.key").alias("keys"), F.col("rows.vector").alias("queries"))
+        .select("size", "block", F.col("rows.key").alias("keys"), F.col("rows.vector").alias("queries"))
     )
-    hits = index.join(grouped, "size").mapInArrow(_search_shards(neighbours + 1), "key long, vec_id long, score double")
+    # One task for each shard and block of queries.
+    searches = index.join(grouped, "size").repartition(max(1, index.count() * blocks), "shard", "block")
+    hits = searches.mapInArrow(_search_shards(neighbours + 1), "key long, vec_id long, score double")
     order = Window.partitionBy("key").orderBy(F.desc("score"), "vec_id")
     nearest = hits.withColumn("place", F.row_number().over(order)).where(F.col("place") <= neighbours + 1)
     lists = nearest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("cost"), "vec_id"))).alias("found"))
