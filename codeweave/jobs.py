@@ -3,8 +3,9 @@
 Every function here takes ``(spark, tables_dir)``, reads the Parquet tables it
 needs from that folder (``source_files``, ``source_edits``, ``manifest_lines``,
 ``event_log``) and returns the answer as a DataFrame.  Jobs that must write
-(graph builds, manifests, streams) write under the session's checkpoint folder
-and return what they report.  The operators they compose live in
+(graph builds, manifests, streams) write to the folder ``target`` and return what
+they report; without one they use a new folder under the session's checkpoint
+folder.  Ingests and streams called again with the same target continue there.  The operators they compose live in
 ``codeweave.operators``, ``codeweave.plans`` and ``codeweave.streaming``.
 """
 
@@ -13,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweave.operators import analysis, catalog, events, graph, logaudit, syntax
-from codeweave.plans import build, history, incremental, publish, replay
+from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, syntax
+from codeweave.plans import build, compaction, history, incremental, publish, publish_changes, replay
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.plans.tables import DeltaStore
@@ -89,10 +90,12 @@ def approx_loc_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.approx_loc_percentiles(files.scan_sources(_source_files(spark, tables_dir)))
 
 
-def discover_and_write_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the discovery rules and save the manifest; returns the kept paths."""
+def discover_and_write_manifest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the discovery rules and save the manifest and, beside it, the number of files; returns the kept paths."""
     listing = _source_files(spark, tables_dir)
-    kept, _count = manifest.discover_and_write(listing, scratch_dir(spark, "manifest"))
+    root = target or scratch_dir(spark, "manifest")
+    kept, count = manifest.discover_and_write(listing, f"{root}/manifest")
+    spark.range(1).select(F.lit(count).alias("files")).write.parquet(f"{root}/report")
     return kept
 
 
@@ -246,13 +249,75 @@ def repo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.repo_summary(listing, parsed)
 
 
+# -- packages: modules that import and call each other --------------------------
+
+def _packages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return files.filter_ingest(files.scan_sources(files.read_table(spark, tables_dir, "package_files")))
+
+
+def import_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which file imports which other file of its repository."""
+    sources = _packages(spark, tables_dir)
+    return modules.import_graph(analysis.module_imports(syntax.parse_sources(sources)), sources)
+
+
+def import_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that import each other in a circle."""
+    return modules.import_cycles(import_graph(spark, tables_dir))
+
+
+def change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many files a change to each file can break, and how far away."""
+    links = materialize(import_graph(spark, tables_dir), "import-graph")
+    return modules.change_impact(links, _packages(spark, tables_dir))
+
+
+def cross_file_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls whose name is defined as a function in another file of the repository."""
+    parsed = materialize(syntax.parse_sources(_packages(spark, tables_dir)), "parsed")
+    return modules.cross_file_calls(parsed)
+
+
+def copied_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Function definitions with an equal copy elsewhere, whatever their layout and comments."""
+    return copies.copied_functions(_packages(spark, tables_dir))
+
+
+def edge_layer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge ids of which a store keeps only one of several differing emissions."""
+    parsed = materialize(syntax.parse_sources(_packages(spark, tables_dir)), "parsed")
+    return analysis.edge_layer_overlap(graph.graph_edges(parsed))
+
+
 # -- builds -------------------------------------------------------------------
 
-def full_graph_build(spark: SparkSession, tables_dir: str, include_tests: bool = False) -> DataFrame:
-    """Build and write the whole graph from scratch; returns the per-file report."""
+def full_graph_build(
+    spark: SparkSession, tables_dir: str, include_tests: bool = False, target: str | None = None
+) -> DataFrame:
+    """Build and write the whole graph from scratch, with a report per file and its totals; returns the report."""
     run = build.GraphBuild(_corpus(spark, tables_dir, include_tests))
-    run.write()
-    return run.report()
+    return spark.read.parquet(run.write(target)["report"])
+
+
+def ingest(spark: SparkSession, tables_dir: str, target: str, first: int = 0) -> DataFrame:
+    """Bring the graph stored in ``target`` up to date with the checkout; returns a status per file.
+
+    Files that an earlier call saved are skipped unless they changed.  ``first > 0``
+    takes only that many files in path order, so a large checkout can be saved in
+    portions.  What a killed call left half written is ignored.
+    """
+    prepare(spark)
+    store = incremental.IncrementalStore(spark, target)
+    run_no = (store.latest() or 0) + 1
+    return incremental.run_once(store, _source_files(spark, tables_dir), run_no, mode="replace", limit=first).report
+
+
+def resumed_ingest(spark: SparkSession, tables_dir: str, stop_after: int = 40, target: str | None = None) -> DataFrame:
+    """Ingest the first ``stop_after`` files, then resume in the same place; returns both calls' statuses."""
+    root = target or scratch_dir(spark, "ingest")
+    calls = [ingest(spark, tables_dir, root, first=stop_after), ingest(spark, tables_dir, root)]
+    return calls[0].unionByName(calls[1]).select(F.col("run_no").alias("call_no"), "file_path", "status")
 
 
 def file_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,6 +332,11 @@ def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.parse_errors(_outcomes(spark, tables_dir))
 
 
+def parse_error_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing files with the position of their first syntax error, the earliest ranked first."""
+    return catalog.parse_error_lines(syntax.parse_sources(_corpus(spark, tables_dir), emit_visits=False))
+
+
 def error_type_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing files per error type with one example path."""
     return analysis.error_type_summary(catalog.parse_errors(_outcomes(spark, tables_dir)))
@@ -298,21 +368,25 @@ def merge_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.merge_nodes(events.decode_nodes(_log(spark, tables_dir)))
 
 
-def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+def event_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Validity and rejection reasons of every record.
 
-    Rejected records are written with their reasons to a quarantine table, and
-    only valid records are merged into node, edge and catalog tables.
+    Records are checked once.  Rejected ones are written with their reasons to a
+    quarantine table, and only valid ones are merged into node, edge and catalog
+    tables.
     """
-    log = _log(spark, tables_dir)
-    root = scratch_dir(spark, "quarantine")
-    report = materialize(events.quarantine(log), "quarantine-report")
-    valid, rejected = events.split_valid(log)
-    rejected.write.parquet(f"{root}/rejected")
-    nodes, edges, files_ = replay.stored_graph(valid)
+    root = target or scratch_dir(spark, "quarantine")
+    checked = materialize(events.rejection_reasons(_log(spark, tables_dir)), "checked", f"{root}/checked")
+    checked.where(~F.col("valid")).write.parquet(f"{root}/rejected")
+    nodes, edges, files_ = replay.stored_graph(checked.where("valid"))
     for name, df in [("nodes", nodes), ("edges", edges), ("files", files_)]:
         df.write.parquet(f"{root}/{name}")
-    return report
+    return checked.select("record_id", "topic", "valid", "reasons")
+
+
+def compact_event_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write and return the part of the log that a replay needs to rebuild the same tables."""
+    return compaction.write_compacted(_log(spark, tables_dir), target or scratch_dir(spark, "compacted-log"))
 
 
 def topic_volume_by_repo_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -378,17 +452,22 @@ def _history(spark: SparkSession, tables_dir: str) -> history.ScanHistory:
 
 
 def incremental_graph_update(
-    spark: SparkSession, tables_dir: str, mode: str = "upsert", force: bool = False, dry_run: bool = False
+    spark: SparkSession, tables_dir: str, mode: str = "upsert", force: bool = False, dry_run: bool = False,
+    limit: int = 0, include_tests: bool = False, target: str | None = None,
 ) -> DataFrame:
-    """Run the ingest for scans 1..6 in order, merging each into the stored graph; returns per-run statuses."""
+    """Run the ingest for scans 1..6 in order, merging each into the stored graph; returns per-run statuses.
+
+    Runs that ``target`` already holds are not made again.
+    """
     prepare(spark)
     listing = files.read_table(spark, tables_dir, "source_files")
     edits = files.read_table(spark, tables_dir, "source_edits")
-    store = incremental.IncrementalStore(spark, scratch_dir(spark, "graph-store"))
+    store = incremental.IncrementalStore(spark, target or scratch_dir(spark, "graph-store"))
     reports = []
     for run_no in range(1, RUNS + 1):
         scan = history.scan_for_run(listing, edits, run_no)
-        result = incremental.run_once(store, scan, run_no, mode=mode, force=force, dry_run=dry_run)
+        result = incremental.run_once(store, scan, run_no, mode=mode, force=force, dry_run=dry_run, limit=limit,
+                                      include_tests=include_tests)
         reports.append(materialize(result.report, "run-report") if dry_run else result.report)
     out = reports[0]
     for r in reports[1:]:
@@ -396,6 +475,21 @@ def incremental_graph_update(
     return out.select(F.col("run_no").cast("int"), "file_path", "status")
 
 
+def publish_changed_files(
+    spark: SparkSession, tables_dir: str, force: bool = False, dry_run: bool = False,
+    limit: int = 0, include_tests: bool = False, target: str | None = None,
+) -> DataFrame:
+    """Follow scans 1..6 and publish the valid records of new and changed files; returns all published records."""
+    prepare(spark)
+    listing = files.read_table(spark, tables_dir, "source_files")
+    edits = files.read_table(spark, tables_dir, "source_edits")
+    store = publish_changes.open_store(spark, target or scratch_dir(spark, "published-changes"))
+    for run_no in range(1, RUNS + 1):
+        scan = history.scan_for_run(listing, edits, run_no)
+        publish_changes.publish_run(store, scan, run_no, force, dry_run, limit, include_tests)
+    return publish_changes.published_records(store)
+
+
 def incremental_matches_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace-mode incremental node sets compared with a rebuild of every run's scan."""
     prepare(spark)
@@ -470,66 +564,75 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------
 
-def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, step) -> DeltaStore:
-    """Run ``step`` over the event log read as a stream until it is drained; return the sink."""
+def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, step, target: str | None) -> DeltaStore:
+    """Run ``step`` over the event log read as a stream until it is drained; return the sink.
+
+    ``target`` holds tables and checkpoint: a second call reads only what came since.
+    """
     prepare(spark)
-    root = scratch_dir(spark, purpose)
+    root = target or scratch_dir(spark, purpose)
     store = DeltaStore(spark, f"{root}/tables", tables)
     runner.run_merge_stream(runner.log_stream(spark, tables_dir), store, f"{root}/checkpoint", step)
     return store
 
 
-def stream_metadata_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_metadata_catalog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """File catalog kept current from the metadata topic read as a stream."""
-    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step)
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step, target)
     return store.read("catalog")
 
 
-def stream_catalog_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_catalog_changes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Change feed of the file catalog: inserts and value changes."""
-    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step)
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step, target)
     return store.read("changes")
 
 
-def stream_error_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_catalog_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One document per file from the metadata topic read as a stream, keyed by path."""
+    store = _stream(spark, tables_dir, "documents", stream_catalog.DOCUMENT_TABLES, stream_catalog.documents_step, target)
+    return store.read("documents").drop("record_id")
+
+
+def stream_error_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Parser errors from the error topic with redeliveries removed."""
-    store = _stream(spark, tables_dir, "error-stream", stream_catalog.ERROR_TABLES, stream_catalog.error_log_step)
+    store = _stream(spark, tables_dir, "error-stream", stream_catalog.ERROR_TABLES, stream_catalog.error_log_step, target)
     return store.read("errors")
 
 
-def stream_failing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_failing_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Files whose most recent parse failed, from metadata and error topics together."""
-    store = _stream(spark, tables_dir, "failing-stream", stream_catalog.FAILING_TABLES, stream_catalog.failing_step)
+    store = _stream(spark, tables_dir, "failing-stream", stream_catalog.FAILING_TABLES, stream_catalog.failing_step, target)
     return stream_catalog.failing_files(store)
 
 
-def stream_graph_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_graph_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stored edges after merging the node and edge topics as a stream."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
     return stream_graph.stored_edges(store)
 
 
-def stream_pending_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_pending_edges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Edges that waited for their nodes, when they were admitted, and which still wait."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
     return stream_graph.pending_report(store)
 
 
-def stream_node_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_node_type_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stored-node counts per type maintained from the node topic."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
     return stream_graph.type_counts(store)
 
 
-def stream_hourly_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_topic_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Records per topic and repository in hourly windows of broker time."""
-    store = _stream(spark, tables_dir, "hourly-stream", stream_counts.HOURLY_TABLES, stream_counts.hourly_step)
+    store = _stream(spark, tables_dir, "hourly-stream", stream_counts.HOURLY_TABLES, stream_counts.hourly_step, target)
     return store.read("hourly")
 
 
-def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_rejects(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Rejected records per repository, topic and reason."""
-    store = _stream(spark, tables_dir, "reject-stream", stream_counts.REJECT_TABLES, stream_counts.rejects_step)
+    store = _stream(spark, tables_dir, "reject-stream", stream_counts.REJECT_TABLES, stream_counts.rejects_step, target)
     return store.read("totals")
 
 
@@ -544,18 +647,20 @@ def manifest_ingest(spark: SparkSession, tables_dir: str, limit: int = 0) -> Dat
     return materialize(report, "manifest-report")
 
 
-def publish_graph_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the four topics for the checkout's parse, written one destination per topic."""
+def publish_graph_events(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Records of the four topics for the checkout's parse, written one destination per topic with their counts."""
     run = build.GraphBuild(_corpus(spark, tables_dir))
     records = materialize(publish.graph_events(run, publish.run_time()), "records")
-    publish.publish(records, scratch_dir(spark, "published"))
+    root = target or scratch_dir(spark, "published")
+    publish.publish(records, f"{root}/records").write.parquet(f"{root}/report")
     return records
 
 
-def export_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+def export_graph(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Build the graph and export nodes, edges and catalog documents keyed by path."""
     run = build.GraphBuild(_corpus(spark, tables_dir))
-    return publish.export_graph(run.stored_nodes(), run.stored_edges(), run.catalog(), scratch_dir(spark, "export"))
+    root = target or scratch_dir(spark, "export")
+    return publish.export_graph(run.stored_nodes(), run.stored_edges(), run.catalog(), root)
 
 
 def replay_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

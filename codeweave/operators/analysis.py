@@ -82,6 +82,29 @@ def edge_counts_by_type(edges: DataFrame) -> DataFrame:
     )
 
 
+def edge_layer_overlap(edges: DataFrame) -> DataFrame:
+    """Edge ids emitted by several layers or with differing properties, and what a store keeps of them."""
+    branch = F.map_contains_key("properties", F.lit("branch"))
+    layer = (
+        F.when(F.col("edge_type") != "CFG", F.lower("edge_type"))
+        .when(branch, F.lit("cfg_branch")).otherwise(F.lit("cfg_sequence"))
+    )
+    variant = F.struct("layer", F.array_sort(F.map_entries("properties")))
+    return (
+        edges.withColumn("layer", layer)
+        .groupBy("file_path", "edge_id")
+        .agg(
+            F.max("edge_type").alias("edge_type"),
+            F.array_sort(F.collect_set("layer")).alias("layers"),
+            F.count(F.lit(1)).alias("emitted"),
+            F.count_distinct(variant).alias("variants"),
+            F.max_by("properties", F.struct("emit_seq", "emit_sub")).alias("kept"),
+        )
+        .where(F.col("variants") > 1)
+        .select("edge_id", "file_path", "edge_type", "layers", "emitted", "variants", "kept")
+    )
+
+
 # -- calls --------------------------------------------------------------------
 
 

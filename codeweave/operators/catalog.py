@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from codeweave.functions.text import file_hash, lenient_text, line_count, raw_hash
+from codeweave.operators.ranking import running_total
+from codeweave.plans.stage import materialize
 
 SCHEMA_VERSION = "1.0"
 
@@ -53,3 +56,26 @@ def parse_errors(outcomes: DataFrame, *carry: str) -> DataFrame:
     return outcomes.where(F.col("status") == "FAILED").select(
         "file_path", *carry, "error_type", "error_message", F.col("error_message").alias("stack_trace")
     )
+
+
+def parse_error_lines(parsed: DataFrame) -> DataFrame:
+    """Failing files with the position of their first syntax error, ranked by how early they fail.
+
+    ``rank`` is 1 plus the number of files that fail at an earlier (line, column);
+    files without a position (unreadable content, NUL bytes) have none.  Files are
+    counted per position first, so only distinct positions are put in order.
+    """
+    position = ["line_number", "column_number"]
+    failed = parsed.where((F.col("kind") == "file") & (F.col("status") == "FAILED")).select(
+        "file_path", "error_type", F.col("error_line").alias("line_number"), F.col("error_column").alias("column_number")
+    )
+    failed = materialize(failed, "error-positions")
+    per_column = failed.where(F.col("line_number").isNotNull()).groupBy(*position).agg(F.count("*").alias("files"))
+    per_line = per_column.groupBy("line_number").agg(F.sum("files").alias("in_line"))
+    up_to_line = running_total(per_line, "line_number", "in_line").select("line_number", "in_line", "total")
+    in_line = Window.partitionBy("line_number").orderBy("column_number")
+    ranked = per_column.join(up_to_line, "line_number").select(
+        *position,
+        (F.col("total") - F.col("in_line") + F.sum("files").over(in_line) - F.col("files") + 1).alias("rank"),
+    )
+    return failed.join(ranked, position, "left").select("file_path", "error_type", *position, "rank")

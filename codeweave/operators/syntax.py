@@ -50,6 +50,8 @@ PARSE_FIELDS = [
     ("status", pa.string()),
     ("error_type", pa.string()),
     ("error_message", pa.string()),
+    ("error_line", pa.int32()),  # position of a syntax error, both from 1
+    ("error_column", pa.int32()),
 ]
 
 _SPARK_TYPES = {pa.string(): "string", pa.int32(): "int", pa.int64(): "bigint"}
@@ -218,6 +220,7 @@ def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, fil
             extra = tuple(c[i] for c in carried)
             content = contents[i]
             status, error_type, error_message, tree = "SUCCESS", None, None, None
+            position = (None, None)
             if content is None:
                 status, error_type, error_message = "FAILED", "OSError", UNREADABLE_MESSAGE
             else:
@@ -225,16 +228,17 @@ def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, fil
                     tree = ast.parse(decode_source(content), filename=path)
                 except Exception as exc:  # any parser failure is recorded, never raised
                     status, error_type, error_message = "FAILED", type(exc).__name__, str(exc)
+                    position = (getattr(exc, "lineno", None), getattr(exc, "offset", None))
             if tree is not None and emit_visits:
                 head = (path, "visit")
-                tail = (None, None, None) + extra + no_file_values
+                tail = (None,) * 5 + extra + no_file_values
                 for visit in walk(tree):
                     rows.append(head + visit + tail)
                     if len(rows) >= BATCH_ROWS:
                         yield out.batch()
                         rows = out.rows
             facts = tuple(c[i] for c in file_values)
-            rows.append((path, "file") + none_visit + (status, error_type, error_message) + extra + facts)
+            rows.append((path, "file") + none_visit + (status, error_type, error_message, *position) + extra + facts)
             if len(rows) >= BATCH_ROWS:
                 yield out.batch()
                 rows = out.rows

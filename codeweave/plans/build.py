@@ -137,7 +137,7 @@ class GraphBuild:
         )
 
     def write(self, target: str | None = None) -> dict[str, str]:
-        """Write nodes, edges, catalog, errors and change state; return their paths."""
+        """Write nodes, edges, catalog, errors, change state and the report with its totals; return their paths."""
         spark = self.sources.sparkSession
         root = target or scratch_dir(spark, "graph")
         tables = {
@@ -146,10 +146,16 @@ class GraphBuild:
             "files": self.catalog(),
             "errors": self.errors(),
             "file_state": self.state(),
+            "report": self.report(),
         }
         paths = {}
         for name, df in tables.items():
             path = f"{root}/{name}"
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
+        paths["totals"] = f"{root}/totals"
+        spark.read.parquet(paths["report"]).agg(
+            F.count("*").alias("processed"), F.count_if(F.col("status") == "FAILED").alias("failed"),
+            F.sum("nodes_emitted").alias("nodes_emitted"), F.sum("edges_emitted").alias("edges_emitted"),
+        ).write.parquet(paths["totals"])
         return paths

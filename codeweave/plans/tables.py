@@ -14,14 +14,16 @@ fold them with the table's policy:
 * ``append``   keep every row;
 * ``snapshot`` each step writes the whole (small) table; read the latest one.
 
-A step that fails before its commit marker is invisible and is simply redone;
-its partial deltas are overwritten.  Every ``compact_every`` steps the folded
+Every ``DeltaStore`` object writes under a name of its own (``d<n>.<writer>``),
+which the marker repeats.  A step that fails before its commit marker is invisible
+and is simply redone; what it left behind is never read and never overwritten.  Every ``compact_every`` steps the folded
 table is written as a new base so reads stay short.  Write cost per step is
 proportional to the step's output, never to the table.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +60,7 @@ class DeltaStore:
         self.specs = specs
         self.compact_every = compact_every
         jvm = spark.sparkContext._jvm
+        self.writer = uuid.uuid4().hex[:12]
         self._path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -65,12 +68,14 @@ class DeltaStore:
     def _fs(self, path):
         return path.getFileSystem(self._conf)
 
-    def _names(self, folder: str) -> list[int]:
+    def _marks(self, folder: str) -> dict[int, str]:
+        """Marked steps of ``folder``, in order, and who wrote each."""
         p = self._path(folder)
         fs = self._fs(p)
         if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p))
+            return {}
+        names = sorted(s.getPath().getName() for s in fs.listStatus(p))
+        return dict(sorted((int(step), writer) for step, _, writer in (name.partition(".") for name in names)))
 
     def _exists(self, path: str) -> bool:
         p = self._path(path)
@@ -81,21 +86,23 @@ class DeltaStore:
         self._fs(p).create(p, True).close()
 
     def committed_runs(self) -> list[int]:
-        return self._names(f"{self.root}/_commits")
+        return list(self._marks(f"{self.root}/_commits"))
 
     def latest(self) -> int | None:
         runs = self.committed_runs()
         return runs[-1] if runs else None
 
     def commit(self, step: int) -> None:
-        self._touch(f"{self.root}/_commits/{step}")
+        self._touch(f"{self.root}/_commits/{step}.{self.writer}")
 
     # -- writing ----------------------------------------------------------------
-    def append(self, table: str, df: DataFrame, step: int) -> None:
-        """Write the step's rows of ``table`` (the whole table for snapshot tables)."""
+    def append(self, table: str, df: DataFrame, step: int) -> DataFrame:
+        """Write the step's rows of ``table`` (the whole table for snapshot tables) and return them as written."""
         spec = self.specs[table]
         kind = "s" if spec.policy == "snapshot" else "d"
-        df.select(*spec.columns).write.mode("overwrite").parquet(f"{self.root}/{table}/{kind}{step}")
+        path = f"{self.root}/{table}/{kind}{step}.{self.writer}"
+        df.select(*spec.columns).write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(spec.schema).parquet(path)
 
     def compact(self, step: int) -> None:
         """Write folded tables as new bases when enough deltas have piled up."""
@@ -103,25 +110,27 @@ class DeltaStore:
             if spec.policy == "snapshot":
                 continue
             base = self._base(table, step)
-            since = step - (base or 0)
+            since = step - (base[0] if base else 0)
             if since < self.compact_every:
                 continue
-            self.read(table, step).write.mode("overwrite").parquet(f"{self.root}/{table}/v{step}")
-            self._touch(f"{self.root}/_compactions/{table}/{step}")
+            self.read(table, step).write.mode("overwrite").parquet(f"{self.root}/{table}/v{step}.{self.writer}")
+            self._touch(f"{self.root}/_compactions/{table}/{step}.{self.writer}")
 
     # -- reading ----------------------------------------------------------------
-    def _base(self, table: str, upto: int) -> int | None:
-        runs = [r for r in self._names(f"{self.root}/_compactions/{table}") if r <= upto]
-        return max(runs) if runs else None
+    def _base(self, table: str, upto: int) -> tuple[int, str] | None:
+        """The latest compacted base up to ``upto``: its step and writer."""
+        marks = [m for m in self._marks(f"{self.root}/_compactions/{table}").items() if m[0] <= upto]
+        return marks[-1] if marks else None
 
     def _empty(self, table: str) -> DataFrame:
         return self.spark.createDataFrame([], self.specs[table].schema)
 
-    def _rows(self, table: str, upto: int, after: int | None) -> DataFrame:
-        paths = [f"{self.root}/{table}/v{after}"] if after is not None else []
-        for step in self.committed_runs():
-            if (after is None or step > after) and step <= upto and self._exists(f"{self.root}/{table}/d{step}"):
-                paths.append(f"{self.root}/{table}/d{step}")
+    def _rows(self, table: str, upto: int, base: tuple[int, str] | None) -> DataFrame:
+        paths = [f"{self.root}/{table}/v{base[0]}.{base[1]}"] if base else []
+        for step, writer in self._marks(f"{self.root}/_commits").items():
+            delta = f"{self.root}/{table}/d{step}.{writer}"
+            if (not base or step > base[0]) and step <= upto and self._exists(delta):
+                paths.append(delta)
         if not paths:
             return self._empty(table)
         return self.spark.read.schema(self.specs[table].schema).parquet(*paths)
@@ -133,9 +142,10 @@ class DeltaStore:
         if upto is None:
             return self._empty(table)
         if spec.policy == "snapshot":
-            for s in reversed([r for r in self.committed_runs() if r <= upto]):
-                if self._exists(f"{self.root}/{table}/s{s}"):
-                    return self.spark.read.schema(spec.schema).parquet(f"{self.root}/{table}/s{s}")
+            for mark, writer in reversed(self._marks(f"{self.root}/_commits").items()):
+                whole = f"{self.root}/{table}/s{mark}.{writer}"
+                if mark <= upto and self._exists(whole):
+                    return self.spark.read.schema(spec.schema).parquet(whole)
             return self._empty(table)
         base = self._base(table, upto)
         rows = self._rows(table, upto, base)
@@ -143,7 +153,7 @@ class DeltaStore:
             if spec.removed_by:
                 removed = self._rows(spec.removed_by, upto, None)
                 if base is not None:
-                    removed = removed.where(F.col("revision") > base)
+                    removed = removed.where(F.col("revision") > base[0])
                 last = removed.groupBy("file_path").agg(F.max("revision").alias("_removed_at"))
                 rows = rows.join(last, "file_path", "left").where(
                     F.col("_removed_at").isNull() | (F.col(spec.order[0]) >= F.col("_removed_at"))
