@@ -245,8 +245,7 @@ def match_edges(spark: SparkSession, tables_dir: str, edge_type: str = "CFG", li
 def repo_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per repository: files listed, ingested, parsed, failed, lines and stored nodes."""
     listing = _source_files(spark, tables_dir)
-    parsed = _parsed_once(spark, tables_dir)
-    return analysis.repo_summary(listing, parsed)
+    return analysis.repo_summary(listing, build.GraphBuild(_corpus(spark, tables_dir)).parsed)
 
 
 # -- packages: modules that import and call each other --------------------------
@@ -322,9 +321,8 @@ def resumed_ingest(spark: SparkSession, tables_dir: str, stop_after: int = 40, t
 
 def file_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog records of files that parse."""
-    corpus = _corpus(spark, tables_dir)
-    parsed = syntax.parse_sources(corpus.select("file_path", "content"), emit_visits=False)
-    return catalog.file_metadata(corpus, syntax.outcomes(parsed))
+    parsed = build.parse_with_facts(_corpus(spark, tables_dir), emit_visits=False)
+    return build.catalog_rows(syntax.outcomes(parsed, facts=build.FILE_FACTS))
 
 
 def parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -578,7 +576,7 @@ def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, st
 
 def stream_metadata_catalog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """File catalog kept current from the metadata topic read as a stream."""
-    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step, target)
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.upsert_step, target)
     return store.read("catalog")
 
 
@@ -597,7 +595,7 @@ def stream_catalog_documents(spark: SparkSession, tables_dir: str, target: str |
 def stream_error_log(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Parser errors from the error topic with redeliveries removed."""
     store = _stream(spark, tables_dir, "error-stream", stream_catalog.ERROR_TABLES, stream_catalog.error_log_step, target)
-    return store.read("errors")
+    return stream_catalog.error_log(store)
 
 
 def stream_failing_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

@@ -406,19 +406,22 @@ def list_functions(stored_nodes: DataFrame, limit: int = 10) -> DataFrame:
 
 
 def match_edges(stored_nodes: DataFrame, stored_edges: DataFrame, edge_type: str = "CFG", limit: int = 20) -> DataFrame:
-    """Stored edges of one type with both endpoint nodes, ordered by edge id."""
+    """Stored edges of one type with both endpoint nodes, ordered by edge id.
+
+    An edge and its ends belong to one file, so tables clustered by file are joined where they lie.
+    """
     src = stored_nodes.select(
-        F.col("node_id").alias("source_node_id"), F.col("type").alias("source_type"),
+        "file_path", F.col("node_id").alias("source_node_id"), F.col("type").alias("source_type"),
         F.col("name").alias("source_name"), F.col("line_number").alias("source_line"),
     )
     dst = stored_nodes.select(
-        F.col("node_id").alias("target_node_id"), F.col("type").alias("target_type"),
+        "file_path", F.col("node_id").alias("target_node_id"), F.col("type").alias("target_type"),
         F.col("name").alias("target_name"), F.col("line_number").alias("target_line"),
     )
     matched = (
         stored_edges.where(F.col("edge_type") == edge_type)
-        .join(src, "source_node_id")
-        .join(dst, "target_node_id")
+        .join(src, ["file_path", "source_node_id"])
+        .join(dst, ["file_path", "target_node_id"])
         .select(
             "edge_id", "source_node_id", "source_type", "source_name", "source_line",
             "target_node_id", "target_type", "target_name", "target_line", "properties",
@@ -472,7 +475,10 @@ def approx_loc_percentiles(scanned: DataFrame, accuracy: int = 10000) -> DataFra
 
 
 def repo_summary(listing: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Per repository: listed, Python, ingested, parsed and failed files, lines and stored nodes."""
+    """Per repository: listed, Python, ingested, parsed and failed files, lines and stored nodes.
+
+    ``parsed`` carries each file's line count (``loc``) on its outcome row.
+    """
     path = F.col("file_path")
     counts = listing.select(
         repo_of(path).alias("repo"),
@@ -483,9 +489,7 @@ def repo_summary(listing: DataFrame, parsed: DataFrame) -> DataFrame:
         F.sum(F.col("py").cast("int")).cast("bigint").alias("py_files"),
         F.sum(F.col("ingest").cast("int")).cast("bigint").alias("ingested"),
     )
-    status = outcomes(parsed)
-    profiled = listing.select("file_path", catalog.profile_columns()[1])
-    per_file = status.join(profiled, "file_path", "left").groupBy(repo_of(path).alias("repo")).agg(
+    per_file = outcomes(parsed, facts=("loc",)).groupBy(repo_of(path).alias("repo")).agg(
         F.sum(F.when(F.col("status") == "SUCCESS", 1).otherwise(0)).cast("bigint").alias("parsed"),
         F.sum(F.when(F.col("status") == "FAILED", 1).otherwise(0)).cast("bigint").alias("failed"),
         F.sum(F.when(F.col("status") == "SUCCESS", F.col("loc")).otherwise(0)).cast("bigint").alias("loc"),

@@ -50,6 +50,28 @@ def store_edges(emitted_edges: DataFrame, *order: str) -> DataFrame:
     )
 
 
+def parse_with_facts(
+    sources: DataFrame, carry: tuple[str, ...] = (), partitions: int | None = None, emit_visits: bool = True
+) -> DataFrame:
+    """Parse sources; hashes, line count and time of each file come back on its outcome row."""
+    text_hash, loc = catalog.profile_columns()
+    facts = sources.select(
+        "file_path", "content", *carry, raw_hash("content").alias("raw_hash"), text_hash, loc,
+        F.unix_micros(F.date_trunc("second", F.col("last_modified"))).alias("modified_us"),
+    )
+    return syntax.parse_sources(facts, carry=carry, partitions=partitions, emit_visits=emit_visits, file_columns=FILE_FACTS)
+
+
+def catalog_rows(outcomes: DataFrame, *carry: str) -> DataFrame:
+    """Catalog rows of files that parsed, from the facts carried through the parse."""
+    return outcomes.where(F.col("status") == "SUCCESS").select(
+        "file_path", *carry, "file_hash", "loc",
+        F.lit("SUCCESS").alias("parse_status"),
+        F.timestamp_micros("modified_us").alias("last_modified"),
+        F.lit(catalog.SCHEMA_VERSION).alias("schema_version"),
+    )
+
+
 @dataclass
 class GraphBuild:
     """The graph of a set of source rows (file_path, content, last_modified, *carry).
@@ -65,14 +87,8 @@ class GraphBuild:
     parsed: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
-        text_hash, loc = catalog.profile_columns()
-        facts = self.sources.select(
-            "file_path", "content", *self.carry,
-            raw_hash("content").alias("raw_hash"), text_hash, loc,
-            F.unix_micros(F.date_trunc("second", F.col("last_modified"))).alias("modified_us"),
-        )
         n = self.partitions or syntax.parse_partitions(self.sources.sparkSession)
-        parsed = syntax.parse_sources(facts, carry=self.carry, partitions=n, file_columns=FILE_FACTS)
+        parsed = parse_with_facts(self.sources, self.carry, n)
         if self.carry or not self.bucketed:
             self.parsed = materialize(parsed, "parsed")
         else:
@@ -102,13 +118,7 @@ class GraphBuild:
         return store_edges(self.edges(), *self.carry)
 
     def catalog(self) -> DataFrame:
-        """Catalog rows of files that parsed, from the facts carried through the parse."""
-        return self.outcomes().where(F.col("status") == "SUCCESS").select(
-            "file_path", *self.carry, "file_hash", "loc",
-            F.lit("SUCCESS").alias("parse_status"),
-            F.timestamp_micros("modified_us").alias("last_modified"),
-            F.lit(catalog.SCHEMA_VERSION).alias("schema_version"),
-        )
+        return catalog_rows(self.outcomes(), *self.carry)
 
     def errors(self) -> DataFrame:
         return catalog.parse_errors(self.outcomes(), *self.carry)

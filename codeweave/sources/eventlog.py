@@ -24,7 +24,8 @@ def read_event_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "event_log"))
 
 
-def read_event_stream(spark: SparkSession, location: str, glob: str | None = None, max_files: int | None = None) -> DataFrame:
+def read_event_stream(spark: SparkSession, location: str, glob: str | None = None, max_files: int | None = None,
+                      max_bytes: int | None = None) -> DataFrame:
     """The log as a stream: every Parquet file that lands in ``location`` (optionally
     filtered by a file-name ``glob``), earliest first, with a fixed schema."""
     reader = spark.readStream.schema(EVENT_LOG_SCHEMA).option("latestFirst", "false")
@@ -32,6 +33,8 @@ def read_event_stream(spark: SparkSession, location: str, glob: str | None = Non
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     return reader.parquet(location)
 
 

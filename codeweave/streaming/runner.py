@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from codeweave.plans.tables import DeltaStore
 from codeweave.sources.eventlog import read_event_stream
 
+# Log files that one micro-batch reads at most, so that a batch stays small beside the log.
+BATCH_BYTES = 64 * 1024**3
+
 # A merge step: (decoded micro-batch, store, previous committed version or None, batch id) -> None.
 MergeStep = Callable[[DataFrame, DeltaStore, "int | None", int], None]
 
@@ -44,7 +47,10 @@ def run_merge_stream(
     query.awaitTermination()
 
 
-def log_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    """The table ``event_log`` as a stream, whether it is one Parquet file or a folder of part files."""
+def log_stream(spark: SparkSession, tables_dir: str, max_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The table ``event_log`` as a stream, whether it is one Parquet file or a folder of part files.
+
+    A micro-batch takes whole files, up to ``max_bytes`` of them.
+    """
     # A stream must start from a folder or a pattern; this pattern matches just the table's own name.
-    return read_event_stream(spark, f"{tables_dir}/event_log.parque[t]", max_files=max_files)
+    return read_event_stream(spark, f"{tables_dir}/event_log.parque[t]", max_bytes=max_bytes)
