@@ -23,6 +23,28 @@ def test_known_licenses_match_their_variants(spark):
                    6: (["CC-BY-NC-4.0", "MIT"], ["line", "line"])}
 
 
+def test_licenses_as_they_are_laid_out(spark):
+    folder = os.path.join(os.path.dirname(licenses.__file__), "license_texts")
+    texts = {name.removesuffix(".txt"): open(os.path.join(folder, name), encoding="utf-8").read() for name in sorted(os.listdir(folder))}
+    cases = [(text, [name], ["text"]) for name, text in texts.items()]
+    cases += [("A tool made up for the test.\n\n" + text + "\n\nThanks for reading.", [name], None) for name, text in texts.items() if not name.startswith(("GPL", "LGPL-2"))]
+    apache = texts["Apache-2.0"]
+    header = apache[apache.index("   Copyright [yyyy]"):].replace("[yyyy] [name of copyright owner]", "2021 Somebody")
+    cases.append(("/*\n" + "".join(f" *{line}\n" for line in header.splitlines()) + " */\nint main() { return 0; }", ["Apache-2.0"], ["paragraph"]))
+    cases.append((header, ["Apache-2.0"], ["text"]))
+    gpl = texts["GPL-3.0-only"]
+    notice = gpl[gpl.index("    This program is free software"): gpl.index("Also add information on how to contact")]
+    cases.append((notice, ["GPL-3.0-or-later"], ["paragraph"]))
+    cases.append((notice.replace("GNU General", "GNU Affero General"), ["AGPL-3.0-or-later"], ["paragraph"]))
+    spaced = texts["BSD-3-Clause"].replace("\n2. ", "\n\n* ").replace("\n3. ", "\n\n* ").replace("\n1. ", "\n\n* ").replace("the University", "Example Inc.")
+    cases.append(("Read me\n\n" + spaced, ["BSD-3-Clause"], ["paragraph"]))
+    cases.append(("Copyright Some Body\n(c) Some Body\n" + texts["ISC"], ["ISC"], ["text"]))
+    rows = [(i, case[0]) for i, case in enumerate(cases)]
+    got = {r.doc_id: (r.licenses, r.scopes) for r in licenses.license_report(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (text, names, scopes) in enumerate(cases):
+        assert got[i][0] == names and scopes in (None, got[i][1]), (got[i], names, text[:300])
+
+
 def test_clause_grammar_weighs_context():
     insult = ("insult", 4.0)
     plain = toxicity.clause_score([insult])
