@@ -1,11 +1,10 @@
-"""Benchmark items inside documents, by an embedding of edit distance.
-
-The CGK random walk reads a word sequence with a pointer that moves on or stays,
-as a random bit of the step and the word tells; few edits then change few of the
-words read.  Each repetition samples some steps of the walk that starts at a word
-and looks the sampled words up among the items' own.  Repetitions start at
-different places of an item, so edits anywhere leave most of them intact.  Every
-candidate is checked by its exact edit distance in words.
+"""Benchmark items inside documents, by runs of words that the edits must leave intact.
+
+An item with at most ``k`` edited words is cut into ``k + 1`` runs of two to five
+words.  Each edit touches one run at most, so one run stays as it is, wherever the
+edits lie.  All runs of all items are looked up in every text; each hit tells where
+the item would start.  Places that hold too few of the item's words are dropped,
+the others are checked by their exact edit distance in words.  No item is missed.
 """
 
 from __future__ import annotations
@@ -19,106 +18,101 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from codeweave.llm.words import Words, split_words, text_slices, word_hashes
+from codeweave.llm.words import Words, run_hashes, split_words, text_slices, whole_runs, word_hashes
 
 # Share of an item's words that may be edited.
 MAX_EDITS = 0.2
 LEAST_WORDS = 5
-REPETITIONS = 12
-SAMPLED_STEPS = 5
-WALK_STEPS = 9
 ITEMS_PER_PASS = 20_000
-_TABLE_BITS = 20
+# Hits that are checked together; it bounds memory where many items share a run that a text repeats.
+HITS_PER_CHECK = 1 << 18
 _KEY = np.uint64(0xD6E8FEB86659FD93)
-_SHIFT = np.uint64(32)
 
 
-def _sampled_steps(repetition: int) -> list[int]:
-    """The first step and ``SAMPLED_STEPS - 1`` later ones; the second is early, to drop most starts soon."""
-    random = np.random.default_rng(repetition)
-    second = int(random.integers(1, 4))
-    return [0, second, *sorted((random.permutation(WALK_STEPS - second - 1)[: SAMPLED_STEPS - 2] + second + 1).tolist())]
+def _slots(keys: np.ndarray, table: np.ndarray) -> np.ndarray:
+    return ((keys * _KEY) >> np.uint64(65 - len(table).bit_length())).astype(np.int64)
 
 
-def _slots(key: np.ndarray) -> np.ndarray:
-    return (key >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+def _bit_table(keys: np.ndarray) -> np.ndarray:
+    """Marks for quick lookups; a key without a mark is surely not among ``keys``."""
+    table = np.zeros(1 << max(16, (16 * len(keys)).bit_length()), bool)
+    table[_slots(keys, table)] = True
+    return table
 
 
-def _walk(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray, repetition: int, known: list[np.ndarray] | None = None):
-    """Walk from each start; return the surviving starts' indexes and their keys after every sample.
+def _word_of_item(symbols: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    return symbols ^ ((owners.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
 
-    With ``known`` (a bit table per sample), starts whose key no item has are dropped at
-    once; the caller has done so for the first sample, which only depends on the word.
-    """
-    steps = _sampled_steps(repetition)
-    seed = np.uint64((repetition * 2 + 1) * int(_KEY) % (1 << 64))
-    index, at, key, keys = np.arange(len(starts)), starts, np.zeros(len(starts), np.uint64), []
-    for step in range(steps[-1] + 1):
-        read = symbols[at]
-        if step in steps:
-            key = (key ^ read) * _KEY
-            key ^= key >> _SHIFT
-            if known is not None and keys:
-                kept = known[len(keys)][_slots(key)]
-                index, at, key, read = index[kept], at[kept], key[kept], read[kept]
-            keys.append((index, key))
-        coin = (read ^ seed) * _KEY
-        at = at + ((coin >> np.uint64(20 + step)) & np.uint64(1)).astype(np.int64)
-        inside = at < ends[index]
-        if step < steps[-1] and not inside.all():
-            index, at, key = index[inside], at[inside], key[inside]
-    return keys
+
+class Lookup(NamedTuple):
+    """All runs of ``width`` words that items are cut into: sorted hashes, their items and places, and a bit table."""
+
+    width: int
+    keys: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    table: np.ndarray
 
 
 class Items(NamedTuple):
-    """Benchmark items ready for lookup: their words, and sorted keys with bit tables per repetition."""
+    """Benchmark items ready for lookup; ``held`` marks the words of each item."""
 
     ids: np.ndarray
     symbols: np.ndarray
     bounds: np.ndarray
-    lookups: list[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]
+    held: np.ndarray
+    lookups: list[Lookup]
+
+
+def _most_edits(sizes: np.ndarray) -> np.ndarray:
+    return (sizes * MAX_EDITS).astype(np.int64)
 
 
 def index_items(ids: list[int], texts: list[str]) -> Items:
     words = split_words(pa.array(texts, pa.string()), fold=True)
     symbols, sizes = word_hashes(words), np.diff(words.bounds)
     usable = np.flatnonzero(sizes >= LEAST_WORDS)
+    runs = _most_edits(sizes[usable]) + 1
+    owners = np.repeat(usable, runs)
+    number = np.arange(len(owners)) - np.repeat(np.cumsum(runs) - runs, runs)
+    offsets = sizes[owners] * number // np.repeat(runs, runs)
+    widths = sizes[owners] * (number + 1) // np.repeat(runs, runs) - offsets
     lookups = []
-    for repetition in range(REPETITIONS):
-        offsets = np.maximum(sizes[usable] - WALK_STEPS, 0) * repetition // max(1, REPETITIONS - 1)
-        # Begin at the longest of three words: long words are rare, so few places of a text match them.
-        nearby = words.bounds[usable][:, None] + offsets[:, None] + np.arange(3)
-        offsets = offsets + (words.ends - words.starts)[nearby].argmax(axis=1)
-        keys = _walk(symbols, words.bounds[usable] + offsets, words.bounds[usable + 1], repetition)
-        tables = []
-        for _, key in keys:
-            table = np.zeros(1 << _TABLE_BITS, bool)
-            table[_slots(key)] = True
-            tables.append(table)
-        index, key = keys[-1]
-        order = np.argsort(key)
-        lookups.append((key[order], usable[index[order]], offsets[index[order]], tables))
-    return Items(np.array(ids), symbols, words.bounds, lookups)
-
-
-def _candidates(words: Words, symbols: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``text, item, first word`` (the word where the item would start) of every lookup that succeeds."""
-    ends = np.repeat(words.bounds[1:], np.diff(words.bounds))
+    for width in np.unique(widths).tolist():
+        chosen = widths == width
+        keys = run_hashes(symbols, width)[words.bounds[owners[chosen]] + offsets[chosen]]
+        order = np.argsort(keys)
+        lookups.append(Lookup(width, keys[order], owners[chosen][order], offsets[chosen][order], _bit_table(keys)))
+    return Items(np.array(ids), symbols, words.bounds, _bit_table(_word_of_item(symbols, words.text_of_word())), lookups)
+
+
+def _candidates(words: Words, symbols: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``text, item, first word`` (the word where the item would start) of every run found, in blocks."""
     text_of_word = words.text_of_word()
-    first = symbols * _KEY
-    first_slots = _slots(first ^ (first >> _SHIFT))
-    found = []
-    for repetition, (keys, owners, offsets, tables) in enumerate(items.lookups):
-        starts = np.flatnonzero(tables[0][first_slots])
-        index, key = _walk(symbols, starts, ends[starts], repetition, tables)[-1]
-        index = starts[index]
-        low, high = np.searchsorted(keys, key, "left"), np.searchsorted(keys, key, "right")
-        counts = high - low
-        hit = np.repeat(low, counts) + np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = np.repeat(index, counts)
-        found.append(np.column_stack([text_of_word[start], owners[hit], start - offsets[hit]]))
-    rows = np.unique(np.concatenate(found), axis=0)
-    return rows[:, 0], rows[:, 1], rows[:, 2]
+    for width, keys, owners, offsets, table in items.lookups:
+        runs = run_hashes(symbols, width)
+        at = np.flatnonzero(table[_slots(runs, table)] & whole_runs(words, width))
+        low = np.searchsorted(keys, runs[at], "left")
+        counts = np.searchsorted(keys, runs[at], "right") - low
+        ends = np.cumsum(counts)
+        for first in range(0, int(ends[-1]) if len(ends) else 0, HITS_PER_CHECK):
+            hit = np.arange(first, min(first + HITS_PER_CHECK, int(ends[-1])))
+            place = np.searchsorted(ends, hit, "right")
+            found = low[place] + hit - (ends - counts)[place]
+            yield text_of_word[at[place]], owners[found], at[place] - offsets[found]
+
+
+def _enough_words(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items, owners: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Whether ``symbols[low:high]`` has at least ``least`` words that the item has too."""
+    enough = np.empty(len(owners), bool)
+    for first in range(0, len(owners), 1 << 14):
+        part = slice(first, first + (1 << 14))
+        sizes = high[part] - low[part]
+        starts = np.cumsum(sizes) - sizes
+        place = np.arange(int(sizes.sum())) + np.repeat(low[part] - starts, sizes)
+        held = items.held[_slots(_word_of_item(symbols[place], np.repeat(owners[part], sizes)), items.held)]
+        enough[part] = np.add.reduceat(held, starts, dtype=np.int64) >= least[part]
+    return enough
 
 
 def _edits(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,29 +135,42 @@ def _edits(symbols: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items,
     return best, low + ends
 
 
-def _leaks(texts: pa.Array, items: Items) -> tuple[np.ndarray, ...]:
-    """``text, item, start, words, edits`` of the best match of every item found in each text."""
-    words = split_words(texts, fold=True)
-    symbols = word_hashes(words)
-    text, owner, first = _candidates(words, symbols, items)
+def _matches(words: Words, symbols: np.ndarray, items: Items, text: np.ndarray, owner: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """``text, item, edits, end`` of the places that hold their item, one row each."""
     sizes = items.bounds[owner + 1] - items.bounds[owner]
-    slack = (sizes * MAX_EDITS).astype(np.int64)
+    slack = _most_edits(sizes)
     low = np.maximum(first - slack, words.bounds[text])
     high = np.minimum(first + sizes + slack, words.bounds[text + 1])
-    edits, ends = np.zeros(len(text), np.int32), np.zeros(len(text), np.int64)
+    kept = np.flatnonzero(_enough_words(symbols, low, high, items, owner, sizes - slack))
+    kept = kept[np.argsort(sizes[kept], kind="stable")]
+    found = [np.zeros((0, 4), np.int64)]
     at = 0
-    order = np.argsort(sizes, kind="stable")
-    while at < len(order):
-        step = max(1, 400_000 // int(2 * sizes[order[min(at + 4096, len(order)) - 1]]))
-        block = order[at: at + min(step, 4096)]
-        edits[block], ends[block] = _edits(symbols, low[block], high[block], items, owner[block])
+    while at < len(kept):
+        step = max(1, 400_000 // int(2 * sizes[kept[min(at + 4096, len(kept)) - 1]]))
+        block = kept[at: at + min(step, 4096)]
+        edits, ends = _edits(symbols, low[block], high[block], items, owner[block])
+        held = edits <= slack[block]
+        found.append(np.column_stack([text[block], owner[block], edits, ends])[held])
         at += len(block)
-    leaked = np.flatnonzero(edits <= slack)
-    leaked = leaked[np.lexsort((ends[leaked], edits[leaked], owner[leaked], text[leaked]))]
-    pairs = np.column_stack([text[leaked], owner[leaked]])
-    best = leaked[np.concatenate([[True], (pairs[1:] != pairs[:-1]).any(axis=1)])] if len(leaked) else leaked
-    start = np.maximum(ends[best] - sizes[best], words.bounds[text[best]]) - words.bounds[text[best]]
-    return text[best], owner[best], start, sizes[best], edits[best]
+    return np.concatenate(found)
+
+
+def _leaks(texts: pa.Array, items: Items) -> tuple[np.ndarray, ...]:
+    """``text, item, start, words, edits`` of the best match of every item found in each text."""
+    words = split_words(texts, fold=True)
+    symbols = word_hashes(words)
+    found = np.zeros((0, 4), np.int64)
+    for candidates in _candidates(words, symbols, items):
+        text, owner, first = np.unique(np.column_stack(candidates), axis=0).T
+        found = np.concatenate([found, _matches(words, symbols, items, text, owner, first)])
+        found = found[np.lexsort(found.T[::-1])]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:, :2] != found[:-1, :2]).any(axis=1)
+        found = found[new]
+    text, owner, edits, ends = found.T
+    sizes = items.bounds[owner + 1] - items.bounds[owner]
+    start = np.maximum(ends - sizes, words.bounds[text]) - words.bounds[text]
+    return text, owner, start, sizes, edits
 
 
 def _item_passes(benchmark: DataFrame) -> Iterator[Items]:

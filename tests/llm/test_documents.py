@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -103,6 +104,24 @@ def test_edited_benchmark_items_are_found(spark, odd_documents):
     assert decontamination.find_leaks(odd_documents, benchmark.limit(0)).count() == 0
 
 
+def test_edits_at_any_place_are_found():
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 9)))
+    for size in (*range(5, 26), 40, 59):
+        texts = [" ".join(word() for _ in range(size)) for _ in range(30)]
+        items, most = decontamination.index_items(list(range(30)), texts), size // 5
+        documents = []
+        for i, text in enumerate(texts):
+            words = text.split()
+            longest = sorted(range(size), key=lambda at: -len(words[at]))[:most]
+            places = (longest, range(most), range(size - most, size), range(size // most // 2, size, -(-size // most)))[i % 4]
+            for at in places:
+                words[at] = ("", "changed", words[at] + " added")[rng.randrange(3)]
+            documents.append(" ".join([word() for _ in range(rng.randint(0, 9))] + words + [word() for _ in range(rng.randint(0, 9))]))
+        text, owner, *_ = decontamination._leaks(pa.array(documents), items)
+        assert list(zip(text.tolist(), owner.tolist())) == [(i, i) for i in range(30)], size
+
+
 @pytest.fixture(scope="session")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
