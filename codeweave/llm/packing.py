@@ -9,6 +9,7 @@ and packed again, each open sequence now being one item, until one group is left
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -29,6 +30,14 @@ TASKS_PER_MERGE = 16
 OPEN_PER_TASK = 256
 _MEMBER = "struct<doc_id:bigint,piece:int,start:bigint,length:int,ids_crc32:bigint>"
 _CACHED_WORDS = 600_000
+# str.split() also splits at these four, to which the tokenizer gives ids.
+_SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{_SEPARATORS}]+")
+
+
+def split_text(text: str) -> list[str]:
+    """The text's words, parted by what the tokenizer takes for white space."""
+    return _WORD.findall(text) if any(map(text.__contains__, _SEPARATORS)) else text.split()
 
 
 class WordTokens(dict):
@@ -94,7 +103,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, id_column: str = "doc_id"
                 part = batch.slice(low, 256)
                 found = []
                 for doc_id, text in zip(part.column("id").to_pylist(), part.column("text")):
-                    data = b"".join(map(tokens.__getitem__, (text.as_py() or "").split())) + END_OF_TEXT
+                    data = b"".join(map(tokens.__getitem__, split_text(text.as_py() or ""))) + END_OF_TEXT
                     for piece, start in enumerate(range(0, len(data), size)):
                         ids = data[start: start + size]
                         found.append((doc_id, piece, start // 4, len(ids) // 4, zlib.crc32(ids), ids))

@@ -129,8 +129,9 @@ def tokenizer():
 
 def test_word_tokens_equal_whole_texts(tokenizer):
     plain, words = Tokenizer.from_file(tokenizer), packing.WordTokens(tokenizer)
-    for text in ("It's 3.5%, isn't it? (YES...) ÀÉ naïve ΣΑΣ. İstanbul ½. é.", "a,b,, c.. 12. .. , <|endoftext|> x<|startoftext|>.", "", " \n ", "don't. 's 'S.,", "x" * 300 + "."):
-        ids = np.frombuffer(b"".join(map(words.__getitem__, text.split())), "<u4").tolist()
+    for text in ("It's 3.5%, isn't it? (YES...) ÀÉ naïve ΣΑΣ. İstanbul ½. é.", "a,b,, c.. 12. .. , <|endoftext|> x<|startoftext|>.", "", " \n ", "don't. 's 'S.,", "x" * 300 + ".",
+                 "a\x1fb", "\x1c a\x1d\x1e. \x1f\x85b\u2003c\x0bd\u00a0e\x1f"):
+        ids = np.frombuffer(b"".join(map(words.__getitem__, packing.split_text(text))), "<u4").tolist()
         assert ids == plain.encode(text, add_special_tokens=False).ids, text
 
 
