@@ -169,10 +169,16 @@ def fingerprint_report(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_per_group(documents: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their group.
+    """One row of each group: the one with the smallest id, or any of them if ids repeat or are missing.
 
-    Rows without an id cannot be told apart: they stay if one of them is its group's only kind.
+    Rows are told apart by a key of their own, written before they are grouped, so that
+    repeated rows and rows without an id are reduced like all others.
     """
-    groups = near_duplicate_groups(documents)
-    kept = groups.where(F.col("id").eqNullSafe(F.col("component_id"))).select("id").distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["id"]), "left_semi")
+    row = F.struct(*[F.col(f"`{name}`") for name in documents.columns])
+    keyed = materialize(documents.select(F.monotonically_increasing_id().alias("row_key"), row.alias("document")), "keyed-documents")
+    texts = keyed.select("row_key", F.col("document.text").alias("text"))
+    groups = near_duplicate_groups(texts, id_column="row_key").select(F.col("id").alias("row_key"), "component_id")
+    doc_id = F.col("document.doc_id")
+    order = F.struct(doc_id.isNull().alias("unknown"), doc_id.alias("doc_id"), F.col("row_key"))
+    kept = keyed.select("row_key", order.alias("order")).join(groups, "row_key").groupBy("component_id").agg(F.min("order").alias("order"))
+    return keyed.join(kept.select("order.row_key"), "row_key", "left_semi").select("document.*")

@@ -65,3 +65,11 @@ def test_odd_rows(spark, odd_documents):
     kept = [r.doc_id for r in simhash.keep_one_per_group(odd_documents).collect()]
     assert 9 not in kept and 10 not in kept and {1, 2, 3, 6, 8, None} <= set(kept)
     assert simhash.fingerprint_report(odd_documents.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_each_group(spark):
+    rows = [(1, "one text that is stored twice"), (1, "one text that is stored twice"), (None, "text without any id"), (None, "text without any id"),
+            (None, "a near copy of a known text"), (7, "a near copy of a known text"), (5, "a near copy of a known text"), (1, "other words under a used id")]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(1, "one text that is stored twice"), (None, "text without any id"), (5, "a near copy of a known text"), (1, "other words under a used id")], key=str)
