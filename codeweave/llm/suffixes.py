@@ -1,10 +1,10 @@
-"""Passages that occur in several places, by a sparse suffix array.
+"""Passages that occur in several places, by hashes of word runs at sampled positions.
 
-Only suffixes that start at a *minimiser* are kept: the position whose
+Runs are compared only where they start at a *minimiser*: the position whose
 ``SEED_WORDS``-word hash is the smallest of a window of neighbours.  The choice
-depends on the words alone, so two copies of a passage keep the same suffixes.
-Each part of the corpus-wide array sorts its suffixes by their leading words and
-compares neighbours; matches are then extended to the left and the right.
+depends on the words alone, so two copies of a passage keep the same positions.
+Runs around a shared position are then matched by hashes of their full width, and
+neighbouring matches are joined to maximal passages.
 """
 
 from __future__ import annotations
