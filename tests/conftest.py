@@ -32,11 +32,3 @@ def spark():
 def tables():
     """Folder holding the sf0.001 input tables (from TEST_DATA_DIR, which has no default)."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
-def sources_df(spark, files):
-    """A source table from {path: bytes or None}."""
-    import datetime
-
-    rows = [(p, None if c is None else bytearray(c), datetime.datetime(2024, 1, 1)) for p, c in files.items()]
-    return spark.createDataFrame(rows, "file_path string, content binary, last_modified timestamp")

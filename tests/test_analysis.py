@@ -5,7 +5,7 @@ import hashlib
 from collections import defaultdict, deque
 
 import pytest
-from conftest import sources_df
+from checkouts import sources_df
 
 from codeweave.operators import analysis, graph, syntax
 

@@ -2,7 +2,7 @@
 
 import hashlib
 
-from conftest import sources_df
+from checkouts import sources_df
 from pyspark.sql import functions as F
 
 from codeweave.operators import graph, syntax

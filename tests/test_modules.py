@@ -4,7 +4,7 @@ import ast
 from collections import defaultdict, deque
 
 import pytest
-from conftest import sources_df
+from checkouts import sources_df
 
 from codeweave.operators import analysis, catalog, copies, graph, modules, syntax
 

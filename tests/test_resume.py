@@ -3,7 +3,7 @@
 import tempfile
 from collections import Counter
 
-from conftest import sources_df
+from checkouts import sources_df
 from pyspark.sql import functions as F
 
 from codeweave import jobs

@@ -5,7 +5,7 @@ import hashlib
 import tempfile
 
 import pytest
-from conftest import sources_df
+from checkouts import sources_df
 
 from codeweave import jobs
 

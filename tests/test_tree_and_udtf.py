@@ -3,7 +3,7 @@
 import os
 import tempfile
 
-from conftest import sources_df
+from checkouts import sources_df
 
 from codeweave.operators import syntax
 from codeweave.operators.syntax_udtf import register_syntax_rows
