@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from codeweave.llm import (decontamination, licenses, neighbours, packing, simhash, substrings, suffixes, toxicity,
-                           url_rules)
+from codeweave.llm import (decontamination, filter_audit, licenses, neighbours, packing, secrets, simhash, spelling,
+                           substrings, suffixes, toxicity, url_rules)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return suffixes.passage_report(_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five document filters removes, for every source, order of use and step."""
+    return filter_audit.audit_report(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents, some of them damaged on purpose, with the common word that each stands for."""
+    return spelling.variant_report(_table(spark, tables_dir, "documents"), damage=31)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document, and whether other owners hold them too."""
+    return secrets.secret_report(_table(spark, tables_dir, "documents"))
