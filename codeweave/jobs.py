@@ -18,7 +18,7 @@ from codeweave.operators import analysis, catalog, copies, events, graph, logaud
 from codeweave.plans import build, compaction, history, incremental, publish, publish_changes, replay
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
-from codeweave.plans.tables import DeltaStore
+from codeweave.plans.tables import StepTables
 from codeweave.sources import eventlog, files, manifest
 from codeweave.session import prepare, scratch_dir
 from codeweave.streaming import catalog as stream_catalog
@@ -299,17 +299,20 @@ def full_graph_build(
     return spark.read.parquet(run.write(target)["report"])
 
 
-def ingest(spark: SparkSession, tables_dir: str, target: str, first: int = 0) -> DataFrame:
+def ingest(spark: SparkSession, tables_dir: str, target: str, first: int | None = None) -> DataFrame:
     """Bring the graph stored in ``target`` up to date with the checkout; returns a status per file.
 
-    Files that an earlier call saved are skipped unless they changed.  ``first > 0``
-    takes only that many files in path order, so a large checkout can be saved in
-    portions.  What a killed call left half written is ignored.
+    Files that an earlier call saved are skipped unless they changed.  ``first`` takes
+    only that many files in path order, so a large checkout can be saved in portions.
+    What a killed call left half written is ignored.
     """
-    prepare(spark)
+    listing = _source_files(spark, tables_dir)
     store = incremental.IncrementalStore(spark, target)
     run_no = (store.latest() or 0) + 1
-    return incremental.run_once(store, _source_files(spark, tables_dir), run_no, mode="replace", limit=first).report
+    if first is not None and first <= 0:
+        listing = listing.limit(0)
+    return incremental.run_once(
+        store, listing, run_no, mode="replace", limit=max(first or 0, 0), complete_scan=first is None).report
 
 
 def resumed_ingest(spark: SparkSession, tables_dir: str, stop_after: int = 40, target: str | None = None) -> DataFrame:
@@ -562,14 +565,14 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streams ------------------------------------------------------------------
 
-def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, step, target: str | None) -> DeltaStore:
+def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, step, target: str | None) -> StepTables:
     """Run ``step`` over the event log read as a stream until it is drained; return the sink.
 
     ``target`` holds tables and checkpoint: a second call reads only what came since.
     """
     prepare(spark)
     root = target or scratch_dir(spark, purpose)
-    store = DeltaStore(spark, f"{root}/tables", tables)
+    store = StepTables(spark, f"{root}/tables", tables)
     runner.run_merge_stream(runner.log_stream(spark, tables_dir), store, f"{root}/checkpoint", step)
     return store
 
@@ -582,8 +585,8 @@ def stream_metadata_catalog(spark: SparkSession, tables_dir: str, target: str |
 
 def stream_catalog_changes(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Change feed of the file catalog: inserts and value changes."""
-    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step, target)
-    return store.read("changes")
+    store = _stream(spark, tables_dir, "change-stream", stream_catalog.CHANGE_TABLES, stream_catalog.changes_step, target)
+    return stream_catalog.change_feed(store)
 
 
 def stream_catalog_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -606,19 +609,20 @@ def stream_failing_files(spark: SparkSession, tables_dir: str, target: str | Non
 
 def stream_graph_store(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stored edges after merging the node and edge topics as a stream."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
-    return stream_graph.stored_edges(store)
+    prepare(spark)
+    root = target or scratch_dir(spark, "graph-stream")
+    return stream_graph.stored_edges(*stream_graph.run_graph_stream(runner.log_stream(spark, tables_dir), root))
 
 
 def stream_pending_edges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Edges that waited for their nodes, when they were admitted, and which still wait."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
+    store = _stream(spark, tables_dir, "pending-stream", stream_graph.graph_tables(), stream_graph.sighting_step, target)
     return stream_graph.pending_report(store)
 
 
 def stream_node_type_counts(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Stored-node counts per type maintained from the node topic."""
-    store = _stream(spark, tables_dir, "graph-stream", stream_graph.GRAPH_TABLES, stream_graph.graph_step, target)
+    store = _stream(spark, tables_dir, "node-stream", stream_graph.graph_tables(), stream_graph.node_step, target)
     return stream_graph.type_counts(store)
 
 

@@ -344,12 +344,15 @@ def merge_nodes(decoded_nodes: DataFrame) -> DataFrame:
     )
 
 
+def complete_edges(decoded_edges: DataFrame) -> DataFrame:
+    """Edge records that carry all three ids."""
+    return decoded_edges.where("edge_id is not null and source_node_id is not null and target_node_id is not null")
+
+
 def merge_edges(decoded_edges: DataFrame) -> DataFrame:
     """Latest record per edge_id among records that carry all three ids."""
     return latest_by_key(
-        decoded_edges.where(
-            F.col("edge_id").isNotNull() & F.col("source_node_id").isNotNull() & F.col("target_node_id").isNotNull()
-        ).select(
+        complete_edges(decoded_edges).select(
             "edge_id", "source_node_id", "target_node_id", "edge_type",
             F.coalesce("properties", F.create_map().cast("map<string,string>")).alias("properties"),
             "record_id",

@@ -1,24 +1,14 @@
-"""Merge-on-read tables on plain Parquet, for jobs that update state run by run.
-
-Parquet has no MERGE.  Instead of rewriting a whole table for every run or
-micro-batch, a writer appends what it produced as a delta (``<table>/d<n>``)
-and then commits the whole step with one marker (``_commits/<n>``).  Readers
-take the latest compacted base (``<table>/v<b>``, valid once
-``_compactions/<table>/<b>`` exists) plus the committed deltas after it, and
-fold them with the table's policy:
-
-* ``latest``   keep the row with the greatest ``order`` per ``key``; with
-               ``removed_by``, first drop rows older than their file's latest
-               removal marker (a table of ``file_path, revision``);
-* ``min``/``sum``  aggregate the ``order`` columns per ``key``;
-* ``append``   keep every row;
-* ``snapshot`` each step writes the whole (small) table; read the latest one.
-
-Every ``DeltaStore`` object writes under a name of its own (``d<n>.<writer>``),
-which the marker repeats.  A step that fails before its commit marker is invisible
-and is simply redone; what it left behind is never read and never overwritten.  Every ``compact_every`` steps the folded
-table is written as a new base so reads stay short.  Write cost per step is
-proportional to the step's output, never to the table.
+"""Parquet tables that grow step by step: a step is one ingest run or one micro-batch.
+
+Every table is partitioned by ``step`` and ``attempt``, the writer's own name.  A step
+writes its rows with dynamic partition overwrite, so repeating a write replaces just
+that write, and counts once it stands in the table ``steps``, which is written last.
+Readers ask for the partitions of finished attempts only: what a killed run left shows
+in no result, and its step is simply made again.
+
+Rows are never changed in place.  A table that keeps one row per key takes the latest
+one when it is read.  A table that is looked up by key can be partitioned by a hash of
+the key as well, so that a lookup reads only the partitions its keys lie in.
 """
 
 from __future__ import annotations
@@ -26,141 +16,113 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweave.operators.events import latest_by_key
-
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table's columns and how its rows fold when read.
+
+    ``latest`` keeps the row with the greatest ``order`` per ``key``, ``min`` and ``sum``
+    aggregate the ``order`` columns per ``key``, ``append`` keeps every row.
+    """
+
     schema: str
     policy: str = "append"
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    removed_by: str | None = None
+    buckets: int = 0
 
     @property
     def columns(self) -> list[str]:
-        return [c.split()[0] for c in self.schema.split(", ")]
+        return self.empty_schema.fieldNames()
+
+    @property
+    def empty_schema(self):
+        from pyspark.sql.types import StructType
+
+        return StructType.fromDDL(self.schema)
+
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int")
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        if self.policy == "append":
+            return rows
+        if self.policy == "latest":
+            return latest_rows(rows, self.key, self.order)
+        types = {field.name: field.dataType for field in self.empty_schema}
+        how = F.min if self.policy == "min" else F.sum
+        return rows.groupBy(*self.key).agg(*[how(c).cast(types[c]).alias(c) for c in self.order])
 
 
-def latest_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` (compared as a struct) per ``key``."""
-    ordered = rows.withColumn("_order", F.struct(*order))
-    return latest_by_key(ordered, key, "_order").drop("_order")
+def latest_rows(rows: DataFrame, key: tuple[str, ...], order: tuple[str, ...]) -> DataFrame:
+    """The row with the greatest ``order`` per ``key``; equal keys are combined before any shuffle."""
+    others = [c for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("r")).select(*key, "r.*")
 
 
-class DeltaStore:
-    """A folder of merge-on-read tables committed step by step (see the module docstring)."""
+class StepTables:
+    """The tables ``specs`` in the folder ``root``, written by one writer at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec], compact_every: int = 8):
+    def __init__(self, spark: SparkSession, root: str, specs: dict[str, TableSpec]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.specs = specs
-        self.compact_every = compact_every
-        jvm = spark.sparkContext._jvm
-        self.writer = uuid.uuid4().hex[:12]
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-
-    # -- markers ----------------------------------------------------------------
-    def _fs(self, path):
-        return path.getFileSystem(self._conf)
-
-    def _marks(self, folder: str) -> dict[int, str]:
-        """Marked steps of ``folder``, in order, and who wrote each."""
-        p = self._path(folder)
-        fs = self._fs(p)
-        if not fs.exists(p):
-            return {}
-        names = sorted(s.getPath().getName() for s in fs.listStatus(p))
-        return dict(sorted((int(step), writer) for step, _, writer in (name.partition(".") for name in names)))
-
-    def _exists(self, path: str) -> bool:
-        p = self._path(path)
-        return self._fs(p).exists(p)
-
-    def _touch(self, path: str) -> None:
-        p = self._path(path)
-        self._fs(p).create(p, True).close()
+        self.attempt = uuid.uuid4().hex[:12]
+        steps = self._files("steps", TableSpec("finished timestamp"))
+        found = steps.groupBy("step").agg(F.min("attempt").alias("attempt")).collect() if steps else []
+        self.finished = {row["step"]: row["attempt"] for row in sorted(found)}
+
+    def _files(self, table: str, spec: TableSpec) -> DataFrame | None:
+        """Everything written to ``table``, or None before the first write."""
+        partitions = ("bucket int, " if spec.buckets else "") + "step int, attempt string"
+        try:
+            return self.spark.read.schema(f"{spec.schema}, {partitions}").parquet(f"{self.root}/{table}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
 
     def committed_runs(self) -> list[int]:
-        return list(self._marks(f"{self.root}/_commits"))
+        return list(self.finished)
 
     def latest(self) -> int | None:
-        runs = self.committed_runs()
-        return runs[-1] if runs else None
+        return max(self.finished, default=None)
+
+    def append(self, table: str, rows: DataFrame, step: int) -> None:
+        """Write the step's rows of ``table``; they count once the step is committed."""
+        spec = self.specs.get(table) or TableSpec("finished timestamp")
+        partitions = ["step", "attempt"]
+        rows = rows.select(*spec.columns, F.lit(step).alias("step"), F.lit(self.attempt).alias("attempt"))
+        if spec.buckets:
+            partitions = ["bucket", *partitions]
+            rows = rows.withColumn("bucket", spec.bucket()).hint("rebalance", "bucket")
+        rows.write.partitionBy(*partitions).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.root}/{table}")
 
     def commit(self, step: int) -> None:
-        self._touch(f"{self.root}/_commits/{step}.{self.writer}")
+        """Make everything written for ``step`` count."""
+        self.append("steps", self.spark.range(1).select(F.current_timestamp().alias("finished")), step)
+        self.finished[step] = self.attempt
 
-    # -- writing ----------------------------------------------------------------
-    def append(self, table: str, df: DataFrame, step: int) -> DataFrame:
-        """Write the step's rows of ``table`` (the whole table for snapshot tables) and return them as written."""
+    def rows(self, table: str, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """All rows of finished steps, with their ``step``; ``keys`` limits them to the key partitions its rows fall in."""
         spec = self.specs[table]
-        kind = "s" if spec.policy == "snapshot" else "d"
-        path = f"{self.root}/{table}/{kind}{step}.{self.writer}"
-        df.select(*spec.columns).write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(spec.schema).parquet(path)
-
-    def compact(self, step: int) -> None:
-        """Write folded tables as new bases when enough deltas have piled up."""
-        for table, spec in self.specs.items():
-            if spec.policy == "snapshot":
-                continue
-            base = self._base(table, step)
-            since = step - (base[0] if base else 0)
-            if since < self.compact_every:
-                continue
-            self.read(table, step).write.mode("overwrite").parquet(f"{self.root}/{table}/v{step}.{self.writer}")
-            self._touch(f"{self.root}/_compactions/{table}/{step}.{self.writer}")
-
-    # -- reading ----------------------------------------------------------------
-    def _base(self, table: str, upto: int) -> tuple[int, str] | None:
-        """The latest compacted base up to ``upto``: its step and writer."""
-        marks = [m for m in self._marks(f"{self.root}/_compactions/{table}").items() if m[0] <= upto]
-        return marks[-1] if marks else None
-
-    def _empty(self, table: str) -> DataFrame:
-        return self.spark.createDataFrame([], self.specs[table].schema)
-
-    def _rows(self, table: str, upto: int, base: tuple[int, str] | None) -> DataFrame:
-        paths = [f"{self.root}/{table}/v{base[0]}.{base[1]}"] if base else []
-        for step, writer in self._marks(f"{self.root}/_commits").items():
-            delta = f"{self.root}/{table}/d{step}.{writer}"
-            if (not base or step > base[0]) and step <= upto and self._exists(delta):
-                paths.append(delta)
-        if not paths:
-            return self._empty(table)
-        return self.spark.read.schema(self.specs[table].schema).parquet(*paths)
-
-    def read(self, table: str, step: int | None = None) -> DataFrame:
-        """``table`` as of committed step ``step`` (default: the latest)."""
+        written = self._files(table, spec)
+        if written is None:
+            return self.spark.createDataFrame([], f"{spec.schema}, step int")
+        attempts = {attempt for step, attempt in self.finished.items() if upto is None or step <= upto}
+        found = written.where(F.col("attempt").isin(*attempts))
+        if upto is not None:
+            found = found.where(F.col("step") <= upto)
+        if keys is not None and spec.buckets:
+            touched = [row[0] for row in keys.select(spec.bucket()).distinct().collect()]
+            found = found.where(F.col("bucket").isin(*touched))
+        return found.select(*spec.columns, "step")
+
+    def read(self, table: str, upto: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """``table`` as of the finished step ``upto`` (default: the latest)."""
         spec = self.specs[table]
-        upto = self.latest() if step is None else step
-        if upto is None:
-            return self._empty(table)
-        if spec.policy == "snapshot":
-            for mark, writer in reversed(self._marks(f"{self.root}/_commits").items()):
-                whole = f"{self.root}/{table}/s{mark}.{writer}"
-                if mark <= upto and self._exists(whole):
-                    return self.spark.read.schema(spec.schema).parquet(whole)
-            return self._empty(table)
-        base = self._base(table, upto)
-        rows = self._rows(table, upto, base)
-        if spec.policy == "latest":
-            if spec.removed_by:
-                removed = self._rows(spec.removed_by, upto, None)
-                if base is not None:
-                    removed = removed.where(F.col("revision") > base[0])
-                last = removed.groupBy("file_path").agg(F.max("revision").alias("_removed_at"))
-                rows = rows.join(last, "file_path", "left").where(
-                    F.col("_removed_at").isNull() | (F.col(spec.order[0]) >= F.col("_removed_at"))
-                ).drop("_removed_at")
-            rows = latest_rows(rows, spec.key[0], list(spec.order))
-        elif spec.policy in ("min", "sum"):
-            agg = F.min if spec.policy == "min" else F.sum
-            types = dict(c.split()[:2] for c in spec.schema.split(", "))
-            rows = rows.groupBy(*spec.key).agg(*[agg(c).cast(types[c]).alias(c) for c in spec.order])
-        return rows.select(*spec.columns)
+        return spec.fold(self.rows(table, upto, keys).drop("step")).select(*spec.columns)

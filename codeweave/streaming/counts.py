@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codeweave.operators import events
-from codeweave.plans.tables import DeltaStore, TableSpec
+from codeweave.plans.tables import StepTables, TableSpec
 
 HOURLY_SCHEMA = "topic string, repo string, window_start timestamp, records bigint, invalid bigint"
 REJECTS_SCHEMA = "record_id bigint, topic string, repo string, payload string, reasons array<string>"
@@ -14,7 +14,7 @@ REJECT_TOTALS_SCHEMA = "repo string, topic string, reason string, records bigint
 
 HOURLY_TABLES = {"hourly": TableSpec(HOURLY_SCHEMA, "sum", ("topic", "repo", "window_start"), ("records", "invalid"))}
 REJECT_TABLES = {
-    "rejects": TableSpec(REJECTS_SCHEMA, "append"),
+    "rejects": TableSpec(REJECTS_SCHEMA),
     "totals": TableSpec(REJECT_TOTALS_SCHEMA, "sum", ("repo", "topic", "reason"), ("records",)),
 }
 
@@ -28,7 +28,7 @@ GROUP BY topic, repo, time_bucket(INTERVAL '1 hour', published_at)
 """
 
 
-def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
+def hourly_step(batch: DataFrame, store: StepTables, batch_id: int) -> None:
     """Add the batch's counts per tumbling UTC hour of broker time; late records still count."""
     flagged = events.with_payload(batch, ["topic", "repo", "published_at"])
     counts = flagged.groupBy(
@@ -40,7 +40,7 @@ def hourly_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id:
     store.append("hourly", counts, batch_id)
 
 
-def rejects_step(batch: DataFrame, store: DeltaStore, prev: int | None, batch_id: int) -> None:
+def rejects_step(batch: DataFrame, store: StepTables, batch_id: int) -> None:
     """Write rejected records with their reasons and keep totals per repository, topic and reason."""
     checked = events.rejection_reasons(batch, keep=["repo", "payload"]).where(~F.col("valid"))
     rejected = checked.select("record_id", "topic", "repo", "payload", "reasons")

@@ -40,6 +40,16 @@ def test_interrupted_ingest_resumes_and_equals_a_full_build(spark):
     assert totals == {(1, 3, 0, 1), (2, 3, 2, 1)}
 
 
+def test_ingest_resumes_whatever_was_saved_first(spark):
+    tables = _tables(spark, FILES)
+    for stop_after, saved in ((0, set()), (1, {"r/m0.py"}), (99, set(FILES) - {"r/m1.py"})):
+        rows = jobs.resumed_ingest(spark, tables, stop_after).collect()
+        assert {r.file_path for r in rows if r.call_no == 1 and r.status == "SUCCESS"} == saved
+        assert len([r for r in rows if r.call_no == 1]) == min(stop_after, len(FILES))
+        assert {r.file_path for r in rows if r.call_no == 2 and r.status == "SKIPPED"} == saved
+        assert {r.file_path for r in rows if r.call_no == 2} == set(FILES)
+
+
 def test_only_changed_files_are_published(spark):
     store = publish_changes.open_store(spark, tempfile.mkdtemp(prefix="published-"))
     scans = [FILES, FILES | {"r/m0.py": b"y = 1\n"}, {k: v for k, v in FILES.items() if k != "r/m0.py"}]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from codeweave.operators import events
 from codeweave.plans import replay
-from codeweave.plans.tables import DeltaStore
-from codeweave.sources.eventlog import read_event_log, read_event_stream
+from codeweave.plans.tables import StepTables
+from codeweave.sources.eventlog import EVENT_LOG_SCHEMA, read_event_log, read_event_stream
 from codeweave.streaming import catalog as stream_catalog
 from codeweave.streaming import graph_store as stream_graph
 from codeweave.streaming import runner
@@ -28,7 +28,7 @@ def _landing(spark, tables, parts=3):
 
 def _run(spark, landing, tables_schema, step, root=None):
     root = root or tempfile.mkdtemp(prefix="stream-")
-    store = DeltaStore(spark, f"{root}/tables", tables_schema, compact_every=2)
+    store = StepTables(spark, f"{root}/tables", tables_schema)
     stream = read_event_stream(spark, f"{landing}/*", max_files=1)
     runner.run_merge_stream(stream, store, f"{root}/checkpoint", step)
     return store, root
@@ -36,34 +36,84 @@ def _run(spark, landing, tables_schema, step, root=None):
 
 def test_graph_stream_matches_batch_and_survives_restart(spark, tables):
     log, landing = _landing(spark, tables)
-    store, root = _run(spark, landing, stream_graph.GRAPH_TABLES, stream_graph.graph_step)
-    assert len(store.committed_runs()) >= 2
+    root = tempfile.mkdtemp(prefix="stream-")
+
+    def run():
+        return stream_graph.run_graph_stream(read_event_stream(spark, f"{landing}/*", max_files=1), root)
+
+    records, admitted = run()
+    assert len(records.committed_runs()) >= 2 and len(admitted.committed_runs()) >= 2
     nodes, edges, _ = replay.stored_graph(log)
-    stored = stream_graph.stored_edges(store)
+    stored = stream_graph.stored_edges(records, admitted)
     assert sorted(stored.select(*edges.columns).collect()) == sorted(edges.collect())
-    assert sorted(store.read("nodes").select(*nodes.columns).collect()) == sorted(nodes.collect())
+    assert sorted(records.read("nodes").select(*nodes.columns).collect()) == sorted(nodes.collect())
     counts = nodes.groupBy("type").agg(F.count(F.lit(1)).alias("count"))
-    assert sorted(stream_graph.type_counts(store).collect()) == sorted(counts.collect())
-    before = store.latest()
-    _run(spark, landing, stream_graph.GRAPH_TABLES, stream_graph.graph_step, root)
-    assert store.latest() == before
+    assert sorted(stream_graph.type_counts(records).collect()) == sorted(counts.collect())
+    again = run()
+    assert [store.finished for store in again] == [records.finished, admitted.finished]
     # stored and still-waiting edges together are all edges, without overlap
     latest = events.merge_edges(events.decode_edges(log))
-    assert stored.count() + store.read("pending").count() == latest.count()
+    assert stored.count() + stream_graph.waiting_edges(records, admitted).count() == latest.count()
+
+
+def test_waiting_edge_is_stored_by_the_batch_that_brings_its_node(spark):
+    root, landing = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="landing-")
+    node = '{"node_id": "%s", "node_label": "Name"}'
+    edge = '{"edge_id": "%s", "source_node_id": "a", "target_node_id": "%s"}'
+    batches = [
+        [(1, "edge_events", edge % ("ab", "b")), (2, "node_events", node % "a"), (3, "edge_events", edge % ("ac", "c"))],
+        [(4, "node_events", node % "b"), (5, "node_events", node % "b"), (6, "edge_events", edge % ("aa", "a"))],
+        # the latest record of an edge counts, and it names a node that never comes
+        [(7, "edge_events", edge % ("ab", "z")), (8, "node_events", node % "c"), (8, "node_events", "[]")],
+    ]
+    seen = []
+    for rows in batches:
+        rows = [(i, topic, "r", None, payload) for i, topic, payload in rows]
+        spark.createDataFrame(rows, EVENT_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        stores = stream_graph.run_graph_stream(read_event_stream(spark, landing), root)
+        seen.append(({r.edge_id for r in stream_graph.stored_edges(*stores).collect()},
+                     {r.edge_id for r in stream_graph.waiting_edges(*stores).collect()}))
+    assert seen == [(set(), {"ab", "ac"}), ({"ab", "aa"}, {"ac"}), ({"aa", "ac"}, {"ab"})]
 
 
 def test_catalog_stream_matches_batch(spark, tables):
     log, landing = _landing(spark, tables)
-    store, _ = _run(spark, landing, stream_catalog.CATALOG_TABLES, stream_catalog.catalog_step)
+    store, _ = _run(spark, landing, stream_catalog.CATALOG_TABLES, stream_catalog.upsert_step)
     want = events.upsert_catalog(events.decode_metadata(log))
     assert sorted(store.read("catalog").select(*want.columns).collect()) == sorted(want.collect())
-    changes = store.read("changes")
-    assert changes.where("change = 'insert'").count() == want.count()
+
+
+def test_change_feed_does_not_depend_on_batches(spark):
+    # (record_id, path, hash) of records made up for the test
+    records = [(1, "a", "x"), (2, "a", "x"), (3, "a", "y"), (4, "b", "x"), (5, "a", "x"), (6, "b", "x"), (7, "b", "z"), (8, "a", "x")]
+    rows = {i: (i, "source_metadata_events", "r", None, '{"file_path": "%s", "file_hash": "%s", "loc": 1}' % (path, digest))
+            for i, path, digest in records}
+    want = {(1, "insert", None, "x"), (3, "update", "x", "y"), (4, "insert", None, "x"), (5, "update", "y", "x"), (7, "update", "x", "z")}
+    for split in ([range(1, 9)], [range(1, 5), range(5, 9)], [(5, 6, 7, 8), (1, 2, 3, 4)], [(3, 7), (8, 1, 4), (2,), (6, 5)]):
+        landing = tempfile.mkdtemp(prefix="landing-")
+        for n, part in enumerate(split):
+            spark.createDataFrame([rows[i] for i in part], EVENT_LOG_SCHEMA).coalesce(1).write.parquet(f"{landing}/part{n}")
+            store, root = _run(spark, landing, stream_catalog.CHANGE_TABLES, stream_catalog.changes_step, None if n == 0 else root)
+        feed = stream_catalog.change_feed(store).collect()
+        assert {(r.record_id, r.change, r.old_hash, r.new_hash) for r in feed} == want and len(feed) == len(want), split
+
+
+def test_lookup_reads_only_the_parts_that_hold_its_paths(spark):
+    store = StepTables(spark, tempfile.mkdtemp(prefix="tables-"), stream_catalog.CHANGE_TABLES)
+    columns = [c if c in ("file_path", "record_id") else f"null as {c}" for c in store.specs["records"].columns]
+    rows = spark.range(500).selectExpr("concat('f', id) as file_path", "id as record_id")
+    store.append("records", rows.selectExpr(*columns), 0)
+    store.commit(0)
+    found = store.read("records", keys=rows.where("record_id = 7"))
+    assert 0 < found.count() < 50 and found.where("file_path = 'f7'").count() == 1
+    assert len(found.select(store.specs["records"].bucket()).distinct().collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan[plan.index("PartitionFilters"):plan.index("PushedFilters")]
 
 
 def test_pending_report_matches_first_sightings(spark, tables):
     log, landing = _landing(spark, tables)
-    store, _ = _run(spark, landing, stream_graph.GRAPH_TABLES, stream_graph.graph_step)
+    store, _ = _run(spark, landing, stream_graph.graph_tables(), stream_graph.sighting_step)
     got = {(r.edge_id, r.first_seen, r.admitted_at, r.still_pending)
            for r in stream_graph.pending_report(store).collect()}
     # brute force over the decoded log, in plain Python
