@@ -102,10 +102,8 @@ class GraphBuild:
         return graph.graph_nodes(self.parsed, *self.carry)
 
     def edges(self) -> DataFrame:
-        """Emitted edges, computed once (windows included) and written for the stored table and the report."""
-        if self._edges is None:
-            self._edges = materialize(graph.graph_edges(self.parsed, *self.carry), "edges")
-        return self._edges
+        """Emitted edges; once ``write`` has stored them, read from there."""
+        return self._edges or graph.graph_edges(self.parsed, *self.carry)
 
     def outcomes(self) -> DataFrame:
         return syntax.outcomes(self.parsed, *self.carry, facts=FILE_FACTS)
@@ -150,6 +148,8 @@ class GraphBuild:
         """Write nodes, edges, catalog, errors, change state and the report with its totals; return their paths."""
         spark = self.sources.sparkSession
         root = target or scratch_dir(spark, "graph")
+        # the stored table and the report both need the edges, windows included
+        self._edges = materialize(self.edges(), "edges")
         tables = {
             "nodes": self.stored_nodes(),
             "edges": self.stored_edges(),

@@ -16,7 +16,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,13 +77,11 @@ class StepTables:
 
     def _files(self, table: str, spec: TableSpec) -> DataFrame | None:
         """Everything written to ``table``, or None before the first write."""
-        partitions = ("bucket int, " if spec.buckets else "") + "step int, attempt string"
-        try:
-            return self.spark.read.schema(f"{spec.schema}, {partitions}").parquet(f"{self.root}/{table}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
             return None
+        partitions = ("bucket int, " if spec.buckets else "") + "step int, attempt string"
+        return self.spark.read.schema(f"{spec.schema}, {partitions}").parquet(f"{self.root}/{table}")
 
     def committed_runs(self) -> list[int]:
         return list(self.finished)
