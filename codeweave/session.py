@@ -4,8 +4,10 @@ working folder that jobs write intermediate and stored tables to."""
 from __future__ import annotations
 
 import os
+import site
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/codeweave/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python workers import this library where it is neither installed nor on their path.
+
+    That is so when a program adds the library's folder to ``sys.path`` itself.
+    """
+    package = os.path.dirname(os.path.abspath(__file__))
+    home = os.path.dirname(package)
+    found = [os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep), *site.getsitepackages()]
+    context = spark.sparkContext
+    name = "codeweave-package.zip"
+    if home in map(os.path.abspath, filter(None, found)) or any(path.endswith(name) for path in context._python_includes):
+        return
+    archive = os.path.join(tempfile.mkdtemp(prefix="codeweave-"), name)
+    with zipfile.ZipFile(archive, "w") as packed:
+        for folder, _, names in os.walk(package):
+            for file in names:
+                if file.endswith((".py", ".txt")):
+                    path = os.path.join(folder, file)
+                    packed.write(path, os.path.relpath(path, home))
+    context.addPyFile(archive)
