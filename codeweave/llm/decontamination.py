@@ -5,6 +5,7 @@ words.  Each edit touches one run at most, so one run stays as it is, wherever t
 edits lie.  All runs of all items are looked up in every text; each hit tells where
 the item would start.  Places that hold too few of the item's words are dropped,
 the others are checked by their exact edit distance in words.  No item is missed.
+Items of fewer than five words allow no edit and are looked up as they are.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from codeweave.llm.words import Words, run_hashes, split_words, text_slices, who
 
 # Share of an item's words that may be edited.
 MAX_EDITS = 0.2
+# Shorter items are reported too, but a document is not dropped for holding one.
 LEAST_WORDS = 5
 ITEMS_PER_PASS = 20_000
 # Hits that are checked together; it bounds memory where many items share a run that a text repeats.
@@ -57,7 +59,7 @@ class Lookup(NamedTuple):
 class Items(NamedTuple):
     """Benchmark items ready for lookup; ``held`` marks the words of each item."""
 
-    ids: np.ndarray
+    ids: pa.Array
     symbols: np.ndarray
     bounds: np.ndarray
     held: np.ndarray
@@ -68,10 +70,10 @@ def _most_edits(sizes: np.ndarray) -> np.ndarray:
     return (sizes * MAX_EDITS).astype(np.int64)
 
 
-def index_items(ids: list[int], texts: list[str]) -> Items:
+def index_items(ids: list[int | None], texts: list[str], least_words: int = 1) -> Items:
     words = split_words(pa.array(texts, pa.string()), fold=True)
     symbols, sizes = word_hashes(words), np.diff(words.bounds)
-    usable = np.flatnonzero(sizes >= LEAST_WORDS)
+    usable = np.flatnonzero(sizes >= max(1, least_words))
     runs = _most_edits(sizes[usable]) + 1
     owners = np.repeat(usable, runs)
     number = np.arange(len(owners)) - np.repeat(np.cumsum(runs) - runs, runs)
@@ -83,7 +85,7 @@ def index_items(ids: list[int], texts: list[str]) -> Items:
         keys = run_hashes(symbols, width)[words.bounds[owners[chosen]] + offsets[chosen]]
         order = np.argsort(keys)
         lookups.append(Lookup(width, keys[order], owners[chosen][order], offsets[chosen][order], _bit_table(keys)))
-    return Items(np.array(ids), symbols, words.bounds, _bit_table(_word_of_item(symbols, words.text_of_word())), lookups)
+    return Items(pa.array(ids, pa.int64()), symbols, words.bounds, _bit_table(_word_of_item(symbols, words.text_of_word())), lookups)
 
 
 def _candidates(words: Words, symbols: np.ndarray, items: Items) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -173,27 +175,27 @@ def _leaks(texts: pa.Array, items: Items) -> tuple[np.ndarray, ...]:
     return text, owner, start, sizes, edits
 
 
-def _item_passes(benchmark: DataFrame) -> Iterator[Items]:
+def _item_passes(benchmark: DataFrame, least_words: int = 1) -> Iterator[Items]:
     """The items in blocks of bounded size, so that what is sent to the tasks is bounded as well."""
     rows = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").dropDuplicates().toLocalIterator()
     ids, texts = [], []
     for item_id, text in rows:
-        ids.append(-1 if item_id is None else item_id)
+        ids.append(item_id)
         texts.append(text)
         if len(ids) == ITEMS_PER_PASS:
-            yield index_items(ids, texts)
+            yield index_items(ids, texts, least_words)
             ids, texts = [], []
     if ids:
-        yield index_items(ids, texts)
+        yield index_items(ids, texts, least_words)
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, start_word, n_words, edits`` for every document that holds a benchmark item.
 
     An item is held if some part of the text is at most a fifth of the item's words
-    away in edit distance; case and ASCII punctuation make no difference.  Items of
-    fewer than five words are too short to tell a leak and are ignored, as are null
-    texts; an item without an id is reported as -1.
+    away in edit distance; case and ASCII punctuation make no difference.  So items of
+    fewer than five words must occur unedited.  Null texts and items without words are
+    ignored; an item without an id is reported with a null.
     """
     schema = "doc_id long, item_id long, start_word int, n_words int, edits int"
 
@@ -202,7 +204,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             for piece in text_slices(batches):
                 text, owner, start, size, edits = _leaks(piece.column("text"), items)
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id").take(pa.array(text)), pa.array(items.ids[owner]),
+                    [piece.column("doc_id").take(pa.array(text)), items.ids.take(pa.array(owner)),
                      *(pa.array(column.astype(np.int32)) for column in (start, size, edits))],
                     ["doc_id", "item_id", "start_word", "n_words", "edits"])
         return rows
@@ -214,8 +216,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with their columns unchanged."""
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of ``least_words`` words or more, with their columns unchanged."""
     def clean(items: Items):
         def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for piece in text_slices(batches):
@@ -224,7 +226,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 yield piece.filter(pa.array(kept)).select(["document"])
         return rows
 
-    for items in _item_passes(benchmark):
+    for items in _item_passes(benchmark, least_words):
         nested = documents.select("text", F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("document"))
         documents = nested.mapInArrow(clean(items), StructType([nested.schema["document"]])).select("document.*")
     return documents

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,7 +155,7 @@ def _pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if isinstance(members, pa.ChunkedArray):
         members = members.combine_chunks()
     total = np.bincount(bins, weights=fills).astype(np.int32)
-    counts = np.bincount(bins, weights=pa.compute.list_value_length(table.column("members")).to_numpy()).astype(np.int64)
+    counts = np.bincount(bins, weights=pc.list_value_length(table.column("members")).to_numpy()).astype(np.int64)
     packed = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), members.flatten())
     open_bins = np.zeros(len(total), bool)
     open_bins[np.argsort(total, kind="stable")[:OPEN_PER_TASK]] = True
@@ -165,7 +166,7 @@ def _pack_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         members = batch.column("members")
-        counts = pa.compute.list_value_length(members).to_numpy()
+        counts = pc.list_value_length(members).to_numpy()
         flat = members.flatten()
         columns = {name: flat.field(name) for name in ("doc_id", "piece", "start", "length", "ids_crc32")}
         lengths = columns["length"].to_numpy()
@@ -202,7 +203,20 @@ def pack_pieces(pieces: DataFrame) -> DataFrame:
     return numbered.mapInArrow(_place, "doc_id long, piece int, start long, length int, ids_crc32 long, sequence_id long, offset long")
 
 
+def _default_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def pack_documents(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Tokenise and pack whole documents; ``tokenizer`` defaults to the word tokenizer in ``TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_pieces(token_pieces(documents, path)).withColumn("length", F.col("length").cast("long"))
+    return pack_pieces(token_pieces(documents, tokenizer or _default_tokenizer())).withColumn("length", F.col("length").cast("long"))
+
+
+def pack_token_ids(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """What ``pack_documents`` returns, with the ``ids`` of every piece: all that it takes to write the sequences."""
+    pieces = token_pieces(documents, tokenizer or _default_tokenizer(), with_ids=True)
+    pieces = materialize(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    # Packing moves the pieces' numbers and lengths only; ids may repeat, so rows stand in for them.
+    placed = pack_pieces(pieces.withColumn("doc_id", F.col("row"))).select(F.col("doc_id").alias("row"), "sequence_id", "offset")
+    return pieces.join(placed, "row").select(
+        "doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset", "ids")

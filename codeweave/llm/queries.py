@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from codeweave.llm import (decontamination, filter_audit, licenses, neighbours, packing, secrets, simhash, spelling,
                            substrings, suffixes, toxicity, url_rules)
+from codeweave.session import ship_package
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

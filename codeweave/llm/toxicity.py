@@ -122,11 +122,10 @@ def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = set(re.findall(r"\w+", text.lower())) if text else ()
             counts[toxic].update({term for word in words for term in _terms(word)})
         clean, toxic = counts
-        terms = [term for term in toxic if toxic[term]]
-        rest = [term for term in clean if term not in toxic and clean[term] > 1]
+        terms = list(clean.keys() | toxic.keys())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(terms + rest, pa.string()), pa.array([toxic[t] for t in terms] + [0] * len(rest), pa.int64()),
-             pa.array([clean[t] for t in terms + rest], pa.int64())], ["term", "toxic", "clean"])
+            [pa.array(terms, pa.string()), *(pa.array([held[term] for term in terms], pa.int64()) for held in (toxic, clean))],
+            ["term", "toxic", "clean"])
 
 
 def _fit_logistic(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
@@ -152,19 +151,22 @@ def _most_specific(found: dict[str, tuple[float, int]]) -> dict[str, float]:
     return {term: weight for term, (weight, _) in found.items() if term not in general}
 
 
-def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Model:
+def train(
+    documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_terms: int = LEXICON_TERMS
+) -> Model:
     """Learn the lexicon and the logistic model from labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other rows are ignored).  About
-    ``max_documents`` of them, chosen by a hash of the id, are used; equal texts
-    count once.  Without labels of both kinds the model finds nothing toxic.
+    ``max_documents`` of them, chosen by a hash of the id, are used; equal texts count
+    once, as toxic if any of them is.  The lexicon holds the ``max_terms`` terms that most
+    toxic documents hold, of those that mark them.  Without labels of both kinds the model finds nothing toxic.
     """
     known = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, max_documents / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)).dropDuplicates(["doc_id"])
     # The chosen labels are few by construction, so documents need no shuffle.
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
-    sample = materialize(texts, "toxicity-training").dropDuplicates(["text"])
+    sample = materialize(texts, "toxicity-training").groupBy("text").agg(F.max("toxic").alias("toxic"))
     totals = {row["toxic"]: row["count"] for row in sample.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return Model({}, (0.0, 0.0, 0.0, -5.0))
@@ -176,7 +178,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(F.col("toxic") >= max(3, round(0.01 * totals[1])))
         .select("term", ratio.alias("weight"), "toxic").where("weight >= 1.5")
-        .orderBy(F.desc("toxic"), "term").limit(LEXICON_TERMS)
+        .orderBy(F.desc("toxic"), "term").limit(max_terms)
     )
     lexicon = _most_specific({row["term"]: (row["weight"], row["toxic"]) for row in terms.collect()})
 

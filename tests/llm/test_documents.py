@@ -75,6 +75,28 @@ def test_toxicity_on_held_out_documents(spark, odd_documents):
     assert toxicity.drop_toxic(odd_documents, marks.limit(0)).columns == odd_documents.columns
 
 
+def test_scores_do_not_depend_on_batch_sizes(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join([rng.choice(COMMON) for _ in range(12)] + ["grubling"] * (i % 3 == 0) + ["table"] * (i % 2))) for i in range(200)]
+    documents = spark.createDataFrame(rows + [(500, rows[0][1])], "doc_id long, text string")
+    marks = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(200)] + [(500, 0)], "doc_id long, toxic int")
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, scores = spark.conf.get(name), []
+    for size in ("1", "7", "10000"):
+        spark.conf.set(name, size)
+        scores.append({r.doc_id: round(r.score, 9) for r in toxicity.score(documents, toxicity.train(documents, marks)).select("document.doc_id", "score").collect()})
+    spark.conf.set(name, before)
+    assert scores[0] == scores[1] == scores[2] and scores[0][0] > 0.5 > scores[0][1]
+
+
+def test_short_benchmark_items_must_occur_unedited(spark):
+    documents = spark.createDataFrame([(1, "It says: Too short!"), (2, "too very short"), (3, "one")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "too short"), (None, "ONE"), (8, "..."), (9, "a b c d")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()} == {(1, 7), (3, None)}
+    assert decontamination.drop_contaminated(documents, benchmark).count() == 3
+    assert decontamination.drop_contaminated(documents, benchmark, least_words=2).count() == 2
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
