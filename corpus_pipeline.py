@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from codeweave.llm import decontamination, packing, simhash, substrings, toxicity
 from codeweave.plans.stage import materialize
+from codeweave.session import ship_package
 
 
 def _toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def _benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def _packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise and pack what is left into training sequences."""
-    return packing.pack_documents(docs)
+    """Tokenise and pack what is left into training sequences, token ids included."""
+    return packing.pack_token_ids(docs)
 
 
 STAGES = [
@@ -49,6 +50,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of ``sf_dir``."""
+    ship_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
