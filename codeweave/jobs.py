@@ -11,11 +11,13 @@ folder.  Ingests and streams called again with the same target continue there.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, syntax
-from codeweave.plans import build, compaction, history, incremental, publish, publish_changes, replay
+from codeweave.plans import build, compaction, history, incremental, publish, publish_changes, replay, upgrades
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.plans.tables import StepTables
@@ -476,6 +478,21 @@ def incremental_graph_update(
     return out.select(F.col("run_no").cast("int"), "file_path", "status")
 
 
+def reparse_after_upgrade(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Run the ingest for scans 1..6 with the parser version of each repository; returns what was parsed and why."""
+    prepare(spark)
+    listing, edits, served = (files.read_table(spark, tables_dir, name) for name in ("source_files", "source_edits", "parser_upgrades"))
+    root = target or scratch_dir(spark, "upgraded-graph")
+    store = incremental.IncrementalStore(spark, f"{root}/graph")
+    reports = [
+        materialize(upgrades.ingest_with_parser(store, history.scan_for_run(listing, edits, run_no), served, run_no), "run-report")
+        for run_no in range(1, RUNS + 1)
+    ]
+    report = reduce(DataFrame.unionByName, reports)
+    upgrades.parsed_per_cause(report).write.mode("append").parquet(f"{root}/causes")
+    return report
+
+
 def publish_changed_files(
     spark: SparkSession, tables_dir: str, force: bool = False, dry_run: bool = False,
     limit: int = 0, include_tests: bool = False, target: str | None = None,
@@ -579,7 +596,7 @@ def _stream(spark: SparkSession, tables_dir: str, purpose: str, tables: dict, st
 
 def stream_metadata_catalog(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """File catalog kept current from the metadata topic read as a stream."""
-    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.CATALOG_TABLES, stream_catalog.upsert_step, target)
+    store = _stream(spark, tables_dir, "catalog-stream", stream_catalog.catalog_tables(), stream_catalog.upsert_step, target)
     return store.read("catalog")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from codeweave.functions.text import raw_hash
@@ -158,14 +158,17 @@ class GraphBuild:
             "file_state": self.state(),
             "report": self.report(),
         }
+        # totals are counted while the report is written, not by reading it again
+        counted = Observation()
+        tables["report"] = tables["report"].observe(
+            counted, F.count("*").alias("processed"), F.count_if(F.col("status") == "FAILED").alias("failed"),
+            F.sum("nodes_emitted").alias("nodes_emitted"), F.sum("edges_emitted").alias("edges_emitted"))
         paths = {}
         for name, df in tables.items():
             path = f"{root}/{name}"
             df.write.mode("errorifexists").parquet(path)
             paths[name] = path
         paths["totals"] = f"{root}/totals"
-        spark.read.parquet(paths["report"]).agg(
-            F.count("*").alias("processed"), F.count_if(F.col("status") == "FAILED").alias("failed"),
-            F.sum("nodes_emitted").alias("nodes_emitted"), F.sum("edges_emitted").alias("edges_emitted"),
-        ).write.parquet(paths["totals"])
+        schema = "processed bigint, failed bigint, nodes_emitted bigint, edges_emitted bigint"
+        spark.createDataFrame([tuple(counted.get[c.split()[0]] for c in schema.split(", "))], schema).write.parquet(paths["totals"])
         return paths

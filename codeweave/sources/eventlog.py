@@ -38,15 +38,19 @@ def read_event_stream(spark: SparkSession, location: str, glob: str | None = Non
     return reader.parquet(location)
 
 
+# The order of a broker's records.  Offsets count up within one partition of one topic only,
+# so records are ordered by the time the broker took them, then by partition and offset.
+BROKER_ORDER = "struct<published_at:timestamp,partition:int,offset:bigint>"
+
+
 def from_kafka(records: DataFrame, repo: str | None = None) -> DataFrame:
-    """Kafka source rows -> event-log rows.
+    """Kafka source rows -> event-log rows whose ``record_id`` has the type ``BROKER_ORDER``.
 
-    The offset stands in for ``record_id``; with one partition per topic (as the
-    producers were configured) it orders each topic's records, which is all the
-    per-key merges need.  The broker's append time becomes ``published_at``.
+    The merges compare record ids only, so they work on topics with any number of
+    partitions.  The broker's append time becomes ``published_at``.
     """
     return records.select(
-        F.col("offset").alias("record_id"),
+        F.struct(F.col("timestamp").alias("published_at"), "partition", "offset").alias("record_id"),
         "topic",
         F.lit(repo).cast("string").alias("repo"),
         F.col("timestamp").alias("published_at"),

@@ -1,5 +1,6 @@
 """Streams fed in several micro-batches and restarted give the batch answer."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 from codeweave.operators import events
 from codeweave.plans import replay
 from codeweave.plans.tables import StepTables
-from codeweave.sources.eventlog import EVENT_LOG_SCHEMA, read_event_log, read_event_stream
+from codeweave.sources.eventlog import EVENT_LOG_SCHEMA, from_kafka, read_event_log, read_event_stream
+from codeweave.streaming import broker
 from codeweave.streaming import catalog as stream_catalog
 from codeweave.streaming import graph_store as stream_graph
 from codeweave.streaming import runner
@@ -78,7 +80,7 @@ def test_waiting_edge_is_stored_by_the_batch_that_brings_its_node(spark):
 
 def test_catalog_stream_matches_batch(spark, tables):
     log, landing = _landing(spark, tables)
-    store, _ = _run(spark, landing, stream_catalog.CATALOG_TABLES, stream_catalog.upsert_step)
+    store, _ = _run(spark, landing, stream_catalog.catalog_tables(), stream_catalog.upsert_step)
     want = events.upsert_catalog(events.decode_metadata(log))
     assert sorted(store.read("catalog").select(*want.columns).collect()) == sorted(want.collect())
 
@@ -145,3 +147,24 @@ def test_log_stream_reads_a_folder_of_part_files(spark, tables):
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     assert sum(seen) == log.count() > 0
+
+
+def test_partitioned_topics_merge_in_broker_order(spark):
+    node, edge = '{"node_id": "%s", "node_label": "%s"}', '{"edge_id": "%s", "source_node_id": "a", "target_node_id": "%s"}'
+    # (topic, partition, offset, second, payload) made up for the test, read in three different orders
+    rows = [
+        ("node_events", 0, 0, 5, node % ("a", "old")), ("node_events", 1, 7, 5, node % ("a", "new")), ("node_events", 2, 9, 4, node % ("a", "early")),
+        ("edge_events", 2, 0, 1, edge % ("aa", "a")), ("edge_events", 2, 1, 1, edge % ("aa", "a")), ("edge_events", 0, 3, 9, edge % ("ab", "b")),
+        ("source_metadata_events", 1, 0, 2, '{"file_path": "f", "loc": 1}'), ("source_metadata_events", 0, 8, 1, '{"file_path": "f", "loc": 2}'),
+    ]
+    schema = "topic string, partition int, offset bigint, timestamp timestamp, value binary"
+    want = {("node_events", "a", 1, 7, True), ("edge_events", "aa", 2, 1, True), ("edge_events", "ab", 0, 3, False),
+            ("source_metadata_events", "f", 1, 0, True)}
+    for order in (rows, rows[::-1]):
+        landing, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+        for part in (order[:3], order[3:]):
+            values = [(topic, partition, offset, datetime.datetime(2024, 1, 1, 0, 0, second), payload.encode())
+                      for topic, partition, offset, second, payload in part]
+            spark.createDataFrame(values, schema).coalesce(1).write.mode("append").parquet(landing)
+            merged = broker.merge_partitioned_log(from_kafka(spark.readStream.schema(schema).parquet(landing)), root)
+        assert {tuple(r) for r in merged.collect()} == want
