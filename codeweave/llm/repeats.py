@@ -59,7 +59,7 @@ def part_count(documents: DataFrame, text_column: str = "text") -> int:
     return max(partitions, math.ceil(total / BYTES_PER_PART))
 
 
-def _rank_in_groups(sorted_keys: np.ndarray) -> np.ndarray:
+def rank_in_groups(sorted_keys: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each run of equal keys."""
     new = np.concatenate([[True], sorted_keys[1:] != sorted_keys[:-1]])
     firsts = np.flatnonzero(new)
@@ -77,7 +77,7 @@ def _anchor_rows(choose: AnchorChoice, anchor_words: int, parts: int):
             runs = run_hashes(hashes, anchor_words)[at]
             order = np.argsort(runs, kind="stable")
             settled = np.empty(len(at), bool)
-            settled[order] = _rank_in_groups(runs[order]) >= 2
+            settled[order] = rank_in_groups(runs[order]) >= 2
             keys = piece.column("row_key").to_numpy()[words.text_of_word()[at]]
             starts = words.position_in_text()[at].astype(np.int32)
             part = ((runs >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
@@ -144,7 +144,7 @@ def _earliest(runs: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np
     """For each occurrence the index of its run's earliest one, and whether it is later than that."""
     order = np.lexsort((starts, ids, runs))
     leader = np.empty(len(runs), np.int64)
-    leader[order] = order[np.arange(len(runs)) - _rank_in_groups(runs[order])]
+    leader[order] = order[np.arange(len(runs)) - rank_in_groups(runs[order])]
     return leader, (ids != ids[leader]) | (starts != starts[leader])
 
 
@@ -209,11 +209,19 @@ def later_repeats(keyed: DataFrame, width: int, choose: AnchorChoice, anchor_wor
                     "part int, settled boolean, prints array<int>, row_keys array<long>, starts array<int>")
         .repartitionById(parts, F.col("part"))
         .mapInArrow(_shared_anchors, "row_key long, start int")
-        .groupBy("row_key").agg(F.collect_list("start").alias("anchors"))
     )
+    return repeats_around(keyed, anchors, width, width - anchor_words, parts)
+
+
+def repeats_around(keyed: DataFrame, anchors: DataFrame, width: int, reach: int, parts: int) -> DataFrame:
+    """The result of ``later_repeats``, for runs that start at most ``reach`` words before an anchor.
+
+    ``anchors`` has the columns ``row_key`` and ``start``, the anchor's word in its text.
+    """
+    anchors = anchors.groupBy("row_key").agg(F.collect_list("start").alias("anchors"))
     return (
         keyed.repartition("row_key").join(anchors.hint("shuffle_hash"), "row_key")
-        .mapInArrow(_run_rows(width, width - anchor_words, parts),
+        .mapInArrow(_run_rows(width, reach, parts),
                     "part int, runs array<long>, row_keys array<long>, ids array<long>, starts array<int>, "
                     "first_ids array<long>, first_starts array<int>")
         .repartitionById(parts, F.col("part"))

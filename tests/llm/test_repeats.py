@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pyarrow as pa
+
 from codeweave.llm import substrings, suffixes
 
 
@@ -69,3 +71,14 @@ def test_odd_rows(spark, odd_documents):
     assert substrings.removal_report(odd_documents.limit(0)).count() == 0
     assert {r.doc_id for r in suffixes.passage_report(odd_documents).collect()} == {8}
     assert suffixes.passage_report(odd_documents.limit(0)).count() == 0
+
+
+def test_sorted_suffixes_are_compared_across_batches():
+    """Neighbours count wherever the batches of a sorted range are cut; known shared ones are always kept."""
+    rows = [(b"aa", False), (b"ab", False), (b"ab", False), (b"ab", False), (b"b", True), (b"ca", False), (b"cb", False), (b"cb", False)]
+    table = pa.table({"suffix": [r[0] for r in rows], "shared": [r[1] for r in rows],
+                      "row_key": range(len(rows)), "start": pa.array(range(len(rows)), pa.int32())})
+    for size in (1, 2, 3, 8):
+        found = pa.Table.from_batches(suffixes._like_neighbours(table.to_batches(max_chunksize=size)))
+        assert found.column("row_key").to_pylist() == [1, 2, 3, 4, 6, 7]
+    assert list(suffixes._like_neighbours([])) == []
