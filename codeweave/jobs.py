@@ -16,8 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, syntax
-from codeweave.plans import build, compaction, history, incremental, publish, publish_changes, replay, upgrades
+from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, syntax, usage
+from codeweave.plans import build, compaction, history, incremental, past_graphs, publish, publish_changes, replay, upgrades
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.plans.tables import StepTables
@@ -285,6 +285,11 @@ def copied_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copies.copied_functions(_packages(spark, tables_dir))
 
 
+def dead_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions that nothing living in their repository uses."""
+    return usage.dead_functions(_packages(spark, tables_dir))
+
+
 def edge_layer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge ids of which a store keeps only one of several differing emissions."""
     parsed = materialize(syntax.parse_sources(_packages(spark, tables_dir)), "parsed")
@@ -454,6 +459,20 @@ def _history(spark: SparkSession, tables_dir: str) -> history.ScanHistory:
     )
 
 
+def graph_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Write every past state of the graph as one table; returns its ids with the runs that stored them."""
+    scans = _history(spark, tables_dir)
+    written = materialize(past_graphs.graph_history(scans), "graph-history", target and f"{target}/history")
+    return written.select("kind", "id", "file_path", "properties", "from_run", "to_run")
+
+
+def function_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Functions that each later scan added, removed or really changed."""
+    prepare(spark)
+    listing, edits = (files.read_table(spark, tables_dir, name) for name in ("class_files", "class_edits"))
+    return past_graphs.function_changes(listing, edits, RUNS)
+
+
 def incremental_graph_update(
     spark: SparkSession, tables_dir: str, mode: str = "upsert", force: bool = False, dry_run: bool = False,
     limit: int = 0, include_tests: bool = False, target: str | None = None,
