@@ -6,7 +6,7 @@ a window of neighbours.  The choice depends on the words alone, so two copies of
 passage keep the same positions.
 
 The kept suffixes of all texts are sorted, range by range, and each is compared with
-its neighbours.  For the order a word counts as one letter, a byte of its hash, and a
+its neighbours.  For the order a word counts as one letter, four bits of its hash, and a
 suffix as its first letters: equal passages always lie side by side, and the few that
 only seem equal drop out in the next step.  Matches are then extended to the left and
 right, word by word, and joined to maximal passages.
@@ -75,7 +75,8 @@ def _suffix_rows(window: int, suffix_words: int):
             at = choose(words, hashes)
             if not len(at):
                 continue
-            letters = (hashes >> np.uint64(56)).astype(np.uint8)
+            letters = (hashes >> np.uint64(60)).astype(np.uint8)
+            pairs = letters[:-1] << 4 | letters[1:]
             beginnings = run_hashes(hashes, suffix_words)[at]
             order = np.argsort(beginnings, kind="stable")
             shared = np.empty(len(at), bool)
@@ -83,7 +84,7 @@ def _suffix_rows(window: int, suffix_words: int):
             keys = piece.column("row_key").to_numpy()[words.text_of_word()[at]]
             starts = words.position_in_text()[at].astype(np.int32)
             spread = run_hashes(np.column_stack([keys.view(np.uint64), starts.astype(np.uint64)]).ravel(), 2)[::2]
-            for known, suffixes in ((False, np.lib.stride_tricks.sliding_window_view(letters, suffix_words)[at[~shared]]),
+            for known, suffixes in ((False, np.lib.stride_tricks.sliding_window_view(pairs, suffix_words - 1)[at[~shared], ::2]),
                                     (True, spread[shared].view(np.uint8).reshape(-1, 8))):
                 chosen = shared == known
                 if chosen.any():
