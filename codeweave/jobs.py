@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, syntax, usage
+from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, names, syntax, usage
 from codeweave.plans import build, compaction, history, incremental, past_graphs, publish, publish_changes, replay, upgrades
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
@@ -290,6 +290,21 @@ def dead_functions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.dead_functions(_packages(spark, tables_dir))
 
 
+def _classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prepare(spark)
+    return files.filter_ingest(files.scan_sources(files.read_table(spark, tables_dir, "class_files")))
+
+
+def call_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each call with the function or class that it reaches, across files."""
+    return names.call_graph(_classes(spark, tables_dir))
+
+
+def inherits_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges from each class to the base classes that its repository defines."""
+    return names.inherits_edges(_classes(spark, tables_dir))
+
+
 def edge_layer_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edge ids of which a store keeps only one of several differing emissions."""
     parsed = materialize(syntax.parse_sources(_packages(spark, tables_dir)), "parsed")

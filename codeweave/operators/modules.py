@@ -14,7 +14,7 @@ from codeweave.sources.files import dir_segments, repo_of
 
 
 def _candidate_files() -> Column:
-    """Paths an import row may mean, the preferred one first.
+    """Paths an import row may mean, the preferred one first, and whether each is the imported name's own module.
 
     A relative import starts at the importer's directory, one higher for each dot
     after the first; any other import starts at the repository, then at its
@@ -30,33 +30,43 @@ def _candidate_files() -> Column:
     starts = F.when(dots > 0, relative).otherwise(F.array(repo, F.concat(repo, F.lit("/src"))))
     below = F.regexp_replace(F.regexp_replace(module, r"^\.+", ""), r"\.", "/")
 
+    def module_at(base: Column, is_name: bool) -> Column:
+        return F.array(*[
+            F.struct(F.concat(base, F.lit(end)).alias("path"), F.lit(is_name).alias("is_name")) for end in ("/__init__.py", ".py")
+        ])
+
     def files_of(start: Column) -> Column:
         base = F.when(below == "", start).otherwise(F.concat(start, F.lit("/"), below))
-        whole = F.array(F.concat(base, F.lit("/__init__.py")), F.concat(base, F.lit(".py")))
-        part = F.concat(base, F.lit("/"), F.col("imported"))
+        whole = module_at(base, False)
+        part = module_at(F.concat(base, F.lit("/"), F.col("imported")), True)
         return F.when(
             F.col("imported").isNull() | (F.col("imported") == "*"), whole
-        ).otherwise(F.concat(F.array(F.concat(part, F.lit("/__init__.py")), F.concat(part, F.lit(".py"))), whole))
+        ).otherwise(F.concat(part, whole))
 
     inside = F.concat(repo, F.lit("/"))
-    return F.filter(F.flatten(F.transform(starts, files_of)), lambda c: c.startswith(inside))
+    return F.filter(F.flatten(F.transform(starts, files_of)), lambda c: c["path"].startswith(inside))
 
 
-def import_graph(imports: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per importing file and imported file of the same repository.
+def imported_files(imports: DataFrame, files: DataFrame) -> DataFrame:
+    """``file_path, alias_seq, target_path, line_number, is_name``: the file of its repository that each import means.
 
     ``imports`` are rows of ``module_imports``; ``files`` holds every file that can
-    be a target.  ``from m import x`` means the file of ``m.x``, else that of ``m``.
-    Imports of other packages and of the importer itself give nothing.
+    be a target.  ``from m import x`` means the file of ``m.x`` (``is_name``), else that
+    of ``m``.  Imports of other packages and of the importer itself give nothing.
     """
     tried = imports.select(
-        "file_path", "alias_seq", "line_number", F.posexplode(_candidate_files()).alias("choice", "target_path")
-    )
+        "file_path", "alias_seq", "line_number", F.posexplode(_candidate_files()).alias("choice", "file")
+    ).select("file_path", "alias_seq", "line_number", "choice", F.col("file.path").alias("target_path"), "file.is_name")
     found = tried.join(files.select(F.col("file_path").alias("target_path")), "target_path")
     best = found.groupBy("file_path", "alias_seq").agg(
-        F.min_by(F.struct("target_path", "line_number"), F.col("choice")).alias("b")
-    ).select("file_path", "b.*")
-    return best.where(F.col("file_path") != F.col("target_path")).groupBy("file_path", "target_path").agg(
+        F.min_by(F.struct("target_path", "line_number", "is_name"), F.col("choice")).alias("b")
+    ).select("file_path", "alias_seq", "b.*")
+    return best.where(F.col("file_path") != F.col("target_path"))
+
+
+def import_graph(imports: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per importing file and imported file of the same repository."""
+    return imported_files(imports, files).groupBy("file_path", "target_path").agg(
         F.count(F.lit(1)).alias("imports"), F.min("line_number").alias("first_line")
     )
 
