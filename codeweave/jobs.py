@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codeweave.operators import analysis, catalog, copies, events, graph, logaudit, modules, names, syntax, usage
+from codeweave.operators import analysis, catalog, copies, events, flows, graph, logaudit, modules, names, syntax, usage
 from codeweave.plans import build, compaction, history, incremental, past_graphs, publish, publish_changes, replay, upgrades
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
@@ -225,6 +225,11 @@ def cfg_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.cfg_reachability(_parsed_once(spark, tables_dir))
 
 
+def parameter_flows(spark: SparkSession, tables_dir: str, callee_names: list[str] | None = None) -> DataFrame:
+    """Calls that the value of a function parameter can reach through assignments."""
+    return flows.parameter_flows(_corpus(spark, tables_dir), callee_names)
+
+
 def graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weakly connected components of each file's stored graph."""
     return analysis.graph_components(_parsed_once(spark, tables_dir))
