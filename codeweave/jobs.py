@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codeweave.operators import analysis, catalog, copies, events, flows, graph, logaudit, modules, names, syntax, usage
-from codeweave.plans import build, compaction, history, incremental, past_graphs, publish, publish_changes, replay, upgrades
+from codeweave.plans import build, compaction, delivery, history, incremental, past_graphs, publish, publish_changes, replay, upgrades
 from codeweave.plans import manifest_ingest as manifest_run
 from codeweave.plans.stage import materialize, materialize_bucketed
 from codeweave.plans.tables import StepTables
@@ -547,6 +547,17 @@ def publish_changed_files(
     return publish_changes.published_records(store)
 
 
+def checkout_to_stores(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Publish what scans 1..6 changed and stream each run's records into the stores; returns what each run left."""
+    prepare(spark)
+    listing = files.read_table(spark, tables_dir, "source_files")
+    edits = files.read_table(spark, tables_dir, "source_edits")
+    chain = delivery.Delivery(spark, target or scratch_dir(spark, "delivery"))
+    for run_no in range(1, RUNS + 1):
+        chain.run(history.scan_for_run(listing, edits, run_no), run_no)
+    return chain.report()
+
+
 def incremental_matches_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace-mode incremental node sets compared with a rebuild of every run's scan."""
     prepare(spark)
@@ -647,7 +658,7 @@ def stream_catalog_changes(spark: SparkSession, tables_dir: str, target: str | N
 
 def stream_catalog_documents(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """One document per file from the metadata topic read as a stream, keyed by path."""
-    store = _stream(spark, tables_dir, "documents", stream_catalog.DOCUMENT_TABLES, stream_catalog.documents_step, target)
+    store = _stream(spark, tables_dir, "documents", stream_catalog.document_tables(), stream_catalog.documents_step, target)
     return store.read("documents").drop("record_id")
 
 
