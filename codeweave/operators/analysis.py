@@ -435,12 +435,10 @@ def match_edges(stored_nodes: DataFrame, stored_edges: DataFrame, edge_type: str
 
 
 def files_per_directory(discovered: DataFrame) -> DataFrame:
-    """Kept paths per directory plus a total row (directory null)."""
-    return (
-        discovered.select(directory_of(F.col("file_path")).alias("directory"))
-        .rollup("directory")
-        .agg(F.count(F.lit(1)).alias("files"))
-    )
+    """Kept paths per directory plus a total row (directory null), which is there even when no path is kept."""
+    counts = discovered.groupBy(directory_of(F.col("file_path")).alias("directory")).agg(F.count("*").alias("files"))
+    total = counts.agg(F.lit(None).cast("string").alias("directory"), F.coalesce(F.sum("files"), F.lit(0)).alias("files"))
+    return counts.unionByName(total)
 
 
 def error_type_summary(errors: DataFrame) -> DataFrame:
