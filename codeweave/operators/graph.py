@@ -23,6 +23,7 @@ from codeweave.operators.syntax import visits
 
 FUNCTION_TYPES = ["FunctionDef", "AsyncFunctionDef"]
 BRANCHING_TYPES = ["If", "For", "While"]
+EDGE_TYPES = ["AST", "DFG", "CALLS", "CFG"]
 
 EDGE_COLUMNS = ["file_path", "edge_type", "edge_id", "source_node_id", "target_node_id", "properties"]
 
@@ -106,6 +107,26 @@ def cfg_branch_edges(parsed: DataFrame, *carry: str) -> DataFrame:
     )
 
 
+def cfg_edges(parsed: DataFrame, *carry: str) -> DataFrame:
+    """Sequence and branch edges together, from one pass over the statement lists.
+
+    A statement has at most one of them as target: the first of a list a branch edge,
+    each later one of a ``body`` a sequence edge.
+    """
+    listed = with_node_ids(visits(parsed)).where(F.col("field").isin("body", "orelse") & F.col("field_index").isNotNull())
+    w = Window.partitionBy("file_path", *carry, "parent_seq", "field").orderBy("field_index")
+    in_body = F.col("field") == "body"
+    branches = (F.col("field_index") == 0) & F.col("parent_type").isin(*BRANCHING_TYPES) & (F.col("parent_field") == "body")
+    found = listed.withColumn("prev_id", F.when(in_body, F.lag("node_id").over(w))).withColumn(
+        "source_node_id", F.coalesce("prev_id", F.when(branches, F.col("parent_id")))
+    ).where(F.col("source_node_id").isNotNull())
+    branch = F.when(F.col("prev_id").isNull(), F.when(in_body, F.lit("True")).otherwise(F.lit("False")))
+    return found.select(
+        "file_path", *carry, "parent_seq", F.col("field_index").alias("position"), branch.alias("branch"),
+        edge_id("source_node_id", "CFG", "node_id").alias("edge_id"), "source_node_id", F.col("node_id").alias("target_node_id"),
+    )
+
+
 def definitions_and_reads(parsed: DataFrame, *carry: str) -> DataFrame:
     """Visits that take part in data flow: 'def' rows (arg, Name Store) and 'read' rows (Name Load)."""
     v = with_node_ids(visits(parsed))
@@ -174,7 +195,7 @@ def call_edges(parsed: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _empty_props():
+def empty_properties():
     return F.create_map().cast("map<string,string>")
 
 
@@ -191,7 +212,7 @@ def graph_edges(parsed: DataFrame, *carry: str) -> DataFrame:
         "emit_seq", "emit_sub",
     ]
     ast_l = ast_edges(parsed, *carry).select(
-        "*", F.lit("AST").alias("edge_type"), _empty_props().alias("properties"),
+        "*", F.lit("AST").alias("edge_type"), empty_properties().alias("properties"),
         F.col("seq").alias("emit_seq"), F.lit(0).alias("emit_sub"),
     ).select(*cols)
     dfg_l = dfg_edges(parsed, *carry).select(
@@ -204,14 +225,11 @@ def graph_edges(parsed: DataFrame, *carry: str) -> DataFrame:
         F.create_map(F.lit("callee_name"), F.col("callee_name")).alias("properties"),
         F.col("call_seq").alias("emit_seq"), F.lit(2).alias("emit_sub"),
     ).select(*cols)
-    seq_l = cfg_sequence_edges(parsed, *carry).select(
-        "*", F.lit("CFG").alias("edge_type"), _empty_props().alias("properties"),
-        F.col("parent_seq").alias("emit_seq"), (F.col("position") * 3 + 3).alias("emit_sub"),
-    ).select(*cols)
-    branch_l = cfg_branch_edges(parsed, *carry).select(
+    branch = F.col("branch")
+    cfg_l = cfg_edges(parsed, *carry).select(
         "*", F.lit("CFG").alias("edge_type"),
-        F.create_map(F.lit("branch"), F.col("branch")).alias("properties"),
-        F.col("stmt_seq").alias("emit_seq"),
-        F.when(F.col("branch") == "True", F.lit(4)).otherwise(F.lit(5)).alias("emit_sub"),
+        F.when(branch.isNull(), empty_properties()).otherwise(F.create_map(F.lit("branch"), branch)).alias("properties"),
+        F.col("parent_seq").alias("emit_seq"),
+        F.when(branch.isNull(), F.col("position") * 3 + 3).when(branch == "True", F.lit(4)).otherwise(F.lit(5)).alias("emit_sub"),
     ).select(*cols)
-    return ast_l.unionByName(dfg_l).unionByName(call_l).unionByName(seq_l).unionByName(branch_l)
+    return ast_l.unionByName(dfg_l).unionByName(call_l).unionByName(cfg_l)

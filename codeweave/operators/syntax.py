@@ -10,15 +10,18 @@ parent's node id is a column expression instead of a self-join.  Alongside the
 visit rows the walk emits one ``file`` row per input file with the parse outcome,
 so a single pass over the content feeds both the graph and the catalog.
 
-The module imports only the standard library and pyarrow and is pickled by value,
+The module imports only the standard library, numpy and pyarrow and is pickled by value,
 so executors need not have this package installed.
 """
 
 from __future__ import annotations
 
 import ast
+import gc
 import sys
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -62,6 +65,12 @@ PARSE_DDL = ", ".join(f"{n} {_SPARK_TYPES[t]}" for n, t in PARSE_FIELDS)
 # never materialises its whole syntax table in a Python list.
 BATCH_ROWS = 16384
 
+VISIT_FIELDS = 20  # columns from ``seq`` to ``func_seq``, which ``walk`` fills
+
+# Files per parse task at most: a task's rows are sorted and merged by later steps, which must fit its memory.
+MOST_FILES_PER_TASK = 256
+MOST_PARTITIONS = 50_000
+
 UNREADABLE_MESSAGE = "file content could not be read"
 
 _FUNCTION_TYPES = (ast.FunctionDef, ast.AsyncFunctionDef)
@@ -87,22 +96,42 @@ def node_name(node: ast.AST) -> str:
 
 
 class _Rows:
-    """Row accumulator producing Arrow record batches (transposed once per batch)."""
+    """Visit and outcome rows on their way out, as Arrow record batches (transposed once per batch).
+
+    What all visits of a file share is kept once per file and spread over its rows in Arrow.
+    """
 
     def __init__(self, extra_names, extra_types):
         names = [n for n, _ in PARSE_FIELDS] + list(extra_names)
         self.types = [t for _, t in PARSE_FIELDS] + list(extra_types)
         self.schema = pa.schema(list(zip(names, self.types)))
-        self.rows = []
-
-    def __len__(self):
-        return len(self.rows)
-
-    def batch(self):
-        cols = list(zip(*self.rows))
-        self.rows = []
-        arrays = [pa.array(col, type=t) for col, t in zip(cols, self.types)]
-        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
+        self.visits, self.shared, self.lengths = [], [], []
+        self.files = []
+
+    def close_file(self, path, extra):
+        """The visits added since the last call belong to ``path`` and carry ``extra``."""
+        added = len(self.visits) - sum(self.lengths)
+        if added:
+            self.shared.append((path, *extra))
+            self.lengths.append(added)
+
+    def batches(self):
+        """Everything collected so far; visits must have been closed."""
+        if self.visits:
+            n = len(self.visits)
+            owner = pa.array(np.repeat(np.arange(len(self.lengths)), self.lengths))
+            walked = self.types[2:2 + VISIT_FIELDS]
+            columns = [pa.array(column, type=t) for column, t in zip(zip(*self.visits), walked)]
+            paths, *extra = zip(*self.shared)
+            found = [pa.array(paths, type=pa.string()).take(owner), pa.repeat("visit", n), *columns]
+            found += [pa.nulls(n, t) for t in self.types[len(found):len(PARSE_FIELDS)]]
+            found += [pa.array(column, type=t).take(owner) for column, t in zip(extra, self.types[len(PARSE_FIELDS):])]
+            found += [pa.nulls(n, t) for t in self.types[len(found):]]
+            yield pa.RecordBatch.from_arrays(found, schema=self.schema)
+        if self.files:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(column, type=t) for column, t in zip(zip(*self.files), self.types)], schema=self.schema)
+        self.visits, self.shared, self.lengths, self.files = [], [], [], []
 
 
 def _type_info(t):
@@ -144,7 +173,7 @@ def walk(tree: ast.AST):
     # innermost enclosing function seq, module text of an ImportFrom parent
     stack = [(tree, None, 0, None, None, no_parent, None, None, None)]
     pop = stack.pop
-    push = stack.append
+    extend = stack.extend
     seq = 0
     while stack:
         node, parent_seq, depth, field, index, pkey, pfield, func_seq, module = pop()
@@ -179,8 +208,12 @@ def walk(tree: ast.AST):
             pkey[0], pkey[1], pkey[2], pkey[3], pfield,
             ctx_name, symbol, callee, as_name, module, func_seq,
         )
+        seq += 1
+        if not fields:  # operators and contexts, a third of all visits
+            continue
         my_key = (ast_type, name, line, col)
-        child_func = seq if is_func else func_seq
+        my_seq = seq - 1
+        child_func = my_seq if is_func else func_seq
         child_module = "." * (node.level or 0) + (node.module or "") if t is ImportFrom else None
         depth1 = depth + 1
         children = []
@@ -191,13 +224,12 @@ def walk(tree: ast.AST):
                 i = 0
                 for item in value:
                     if isinstance(item, AST):
-                        add((item, seq, depth1, fname, i, my_key, field, child_func, child_module))
+                        add((item, my_seq, depth1, fname, i, my_key, field, child_func, child_module))
                     i += 1
             elif isinstance(value, AST):
-                add((value, seq, depth1, fname, None, my_key, field, child_func, child_module))
-        for child in reversed(children):
-            push(child)
-        seq += 1
+                add((value, my_seq, depth1, fname, None, my_key, field, child_func, child_module))
+        children.reverse()
+        extend(children)
 
 
 def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, file_names=(), file_types=()):
@@ -207,43 +239,44 @@ def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, fil
     the file's outcome row (visits get nulls there, which cost nothing in Parquet).
     """
     out = _Rows(tuple(carry_names) + tuple(file_names), tuple(carry_types) + tuple(file_types))
-    rows = out.rows
-    none_visit = (None,) * 20
-    no_file_values = (None,) * len(file_names)
-    for batch in batches:
-        data = batch.to_pydict()
-        paths = data["file_path"]
-        contents = data["content"]
-        carried = [data[c] for c in carry_names]
-        file_values = [data[c] for c in file_names]
-        for i, path in enumerate(paths):
-            extra = tuple(c[i] for c in carried)
-            content = contents[i]
-            status, error_type, error_message, tree = "SUCCESS", None, None, None
-            position = (None, None)
-            if content is None:
-                status, error_type, error_message = "FAILED", "OSError", UNREADABLE_MESSAGE
-            else:
-                try:
-                    tree = ast.parse(decode_source(content), filename=path)
-                except Exception as exc:  # any parser failure is recorded, never raised
-                    status, error_type, error_message = "FAILED", type(exc).__name__, str(exc)
-                    position = (getattr(exc, "lineno", None), getattr(exc, "offset", None))
-            if tree is not None and emit_visits:
-                head = (path, "visit")
-                tail = (None,) * 5 + extra + no_file_values
-                for visit in walk(tree):
-                    rows.append(head + visit + tail)
-                    if len(rows) >= BATCH_ROWS:
-                        yield out.batch()
-                        rows = out.rows
-            facts = tuple(c[i] for c in file_values)
-            rows.append((path, "file") + none_visit + (status, error_type, error_message, *position) + extra + facts)
-            if len(rows) >= BATCH_ROWS:
-                yield out.batch()
-                rows = out.rows
-    if len(rows):
-        yield out.batch()
+    none_visit = (None,) * VISIT_FIELDS
+    # Syntax trees hold no reference cycles: looking for some would take a quarter of the parse.
+    collecting = gc.isenabled()
+    gc.disable()
+    try:
+        for batch in batches:
+            data = batch.to_pydict()
+            carried = [data[c] for c in carry_names]
+            file_values = [data[c] for c in file_names]
+            for i, (path, content) in enumerate(zip(data["file_path"], data["content"])):
+                extra = tuple(c[i] for c in carried)
+                status, error_type, error_message, tree = "SUCCESS", None, None, None
+                position = (None, None)
+                if content is None:
+                    status, error_type, error_message = "FAILED", "OSError", UNREADABLE_MESSAGE
+                else:
+                    try:
+                        tree = ast.parse(decode_source(content), filename=path)
+                    except Exception as exc:  # any parser failure is recorded, never raised
+                        status, error_type, error_message = "FAILED", type(exc).__name__, str(exc)
+                        position = (getattr(exc, "lineno", None), getattr(exc, "offset", None))
+                if tree is not None and emit_visits:
+                    visits = walk(tree)
+                    while True:
+                        out.visits.extend(islice(visits, BATCH_ROWS - len(out.visits)))
+                        out.close_file(path, extra)
+                        if len(out.visits) < BATCH_ROWS:
+                            break
+                        yield from out.batches()
+                facts = tuple(c[i] for c in file_values)
+                out.files.append((path, "file", *none_visit, status, error_type, error_message, *position, *extra, *facts))
+                if len(out.files) >= BATCH_ROWS:
+                    yield from out.batches()
+            gc.collect()  # failed parses leave tracebacks
+        yield from out.batches()
+    finally:
+        if collecting:
+            gc.enable()
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -256,6 +289,11 @@ def parse_partitions(spark) -> int:
     return int(spark.conf.get("codeweave.parse.partitions", str(spark.sparkContext.defaultParallelism * 4)))
 
 
+def partitions_for(files: int, spark) -> int:
+    """Tasks for parsing many files: ``parse_partitions``, and more where a task would get too many files."""
+    return max(parse_partitions(spark), min(-(-files // MOST_FILES_PER_TASK), MOST_PARTITIONS))
+
+
 def parse_sources(
     sources: DataFrame,
     carry: tuple[str, ...] = (),
@@ -265,8 +303,7 @@ def parse_sources(
 ) -> DataFrame:
     """Parse every row of ``sources`` (file_path, content, *carry, *file_columns) into visit and file rows.
 
-    The input is hash-partitioned by path (and carried keys) into a fixed number
-    of partitions first: the parse is CPU-bound and its output dwarfs its input,
+    The input is hash-partitioned by path into a fixed number of partitions first: the parse is CPU-bound and its output dwarfs its input,
     so spreading files evenly over tasks matters more than the small shuffle of
     raw bytes.  Only the needed columns enter Python.  ``file_columns`` (facts
     computed JVM-side, such as hashes) come back on each file's outcome row, so
@@ -277,7 +314,7 @@ def parse_sources(
     carry_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in carry]
     file_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in file_columns]
     n = partitions or parse_partitions(spark)
-    keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, "file_path", *carry)
+    keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, "file_path")
     extra_ddl = "".join(f", {c} {dtypes[c]}" for c in (*carry, *file_columns))
     names, fnames = tuple(carry), tuple(file_columns)
 

@@ -8,13 +8,15 @@ written table, so Python runs over each file exactly once per build.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from codeweave.functions.ids import node_id
 from codeweave.functions.text import raw_hash
 from codeweave.operators import catalog, graph, syntax
-from codeweave.plans.stage import materialize, materialize_bucketed
+from codeweave.plans.stage import CODEC, materialize, materialize_bucketed
 from codeweave.session import scratch_dir
 
 # Facts about each file computed JVM-side before the parse and returned on its outcome row.
@@ -25,29 +27,38 @@ EDGE_TABLE_COLUMNS = ["edge_id", "source_node_id", "target_node_id", "edge_type"
 
 
 def store_nodes(emitted_nodes: DataFrame, *order: str) -> DataFrame:
-    """One row per node id from its last emitted visit (flattened properties, label as ``type``)."""
-    order_cols = list(order) + ["seq"]
-    payload = F.struct(
-        F.col("node_label").alias("type"), "file_path", "ast_type", "name", "line_number", "col_offset", *order_cols,
-    )
-    # an id embeds its file's path, so grouping by (file_path, id) is grouping by id,
-    # and needs no shuffle when the rows are already clustered by file
-    return (
-        emitted_nodes.groupBy("file_path", "node_id")
-        .agg(F.max_by(payload, F.struct(*order_cols)).alias("n"))
-        .select("node_id", "n.*")
+    """One row per node id from its last emitted visit (flattened properties, label as ``type``).
+
+    An id is made of the columns that are kept, so rows are merged by these and only
+    merged rows get an id.  Rows clustered by file need no shuffle.
+    """
+    parts = ["file_path", "ast_type", "line_number", "col_offset", "name"]
+    last = F.max(F.struct(*order, "seq") if order else "seq").alias("last")
+    return emitted_nodes.groupBy(*parts).agg(last).select(
+        node_id(*parts).alias("node_id"), graph.node_label("ast_type").alias("type"), "file_path", "ast_type", "name",
+        "line_number", "col_offset", *([F.col("last.*")] if order else [F.col("last").alias("seq")]),
     )
 
 
 def store_edges(emitted_edges: DataFrame, *order: str) -> DataFrame:
-    """One row per edge id from its last emission (its type and properties)."""
-    order_cols = list(order) + ["emit_seq", "emit_sub"]
-    payload = F.struct("source_node_id", "target_node_id", "edge_type", "properties", "file_path", *order_cols)
-    return (
-        emitted_edges.groupBy("file_path", "edge_id")
-        .agg(F.max_by(payload, F.struct(*order_cols)).alias("e"))
-        .select("edge_id", "e.*")
-    )
+    """One row per edge id from its last emission (its type and properties).
+
+    An id is made of both ends and the type, so each type is merged by itself: rows
+    clustered by file need no shuffle, and who asks for one type merges no other.
+    """
+    key = ["file_path", "edge_id", "source_node_id", "target_node_id"]
+    at = [*order, "emit_seq", "emit_sub"]
+
+    def merged(edge_type: str) -> DataFrame:
+        emitted = emitted_edges.where(F.col("edge_type") == edge_type).groupBy(*key)
+        if edge_type == "AST" and not order:  # these have no properties to choose from
+            rows = emitted.agg(F.max("emit_seq").alias("emit_seq")).select(
+                *key, graph.empty_properties().alias("properties"), "emit_seq", F.lit(0).alias("emit_sub"))
+        else:
+            rows = emitted.agg(F.max_by(F.struct("properties", *at), F.struct(*at)).alias("e")).select(*key, "e.*")
+        return rows.select("edge_id", "source_node_id", "target_node_id", F.lit(edge_type).alias("edge_type"), "properties", "file_path", *at)
+
+    return reduce(DataFrame.unionByName, map(merged, graph.EDGE_TYPES))
 
 
 def parse_with_facts(
@@ -76,8 +87,8 @@ def catalog_rows(outcomes: DataFrame, *carry: str) -> DataFrame:
 class GraphBuild:
     """The graph of a set of source rows (file_path, content, last_modified, *carry).
 
-    ``bucketed`` writes the parse as a table bucketed by file path, which pays
-    off for large builds; small incremental runs use a plain write.
+    ``bucketed`` writes the parse as a table bucketed by file path, so that merging its
+    nodes and edges needs no shuffle.
     """
 
     sources: DataFrame
@@ -87,23 +98,21 @@ class GraphBuild:
     parsed: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
-        n = self.partitions or syntax.parse_partitions(self.sources.sparkSession)
+        n = self.partitions or syntax.partitions_for(self.sources.count(), self.sources.sparkSession)
         parsed = parse_with_facts(self.sources, self.carry, n)
-        if self.carry or not self.bucketed:
+        if not self.bucketed:
             self.parsed = materialize(parsed, "parsed")
         else:
             # parse partitions are hash partitions of file_path: keep that known to the planner,
             # so per-file merges and windows over a large build need no shuffle
             self.parsed = materialize_bucketed(parsed, "parsed", n)
-        self._edges: DataFrame | None = None
 
     # emitted rows -----------------------------------------------------------
     def nodes(self) -> DataFrame:
         return graph.graph_nodes(self.parsed, *self.carry)
 
     def edges(self) -> DataFrame:
-        """Emitted edges; once ``write`` has stored them, read from there."""
-        return self._edges or graph.graph_edges(self.parsed, *self.carry)
+        return graph.graph_edges(self.parsed, *self.carry)
 
     def outcomes(self) -> DataFrame:
         return syntax.outcomes(self.parsed, *self.carry, facts=FILE_FACTS)
@@ -148,8 +157,6 @@ class GraphBuild:
         """Write nodes, edges, catalog, errors, change state and the report with its totals; return their paths."""
         spark = self.sources.sparkSession
         root = target or scratch_dir(spark, "graph")
-        # the stored table and the report both need the edges, windows included
-        self._edges = materialize(self.edges(), "edges")
         tables = {
             "nodes": self.stored_nodes(),
             "edges": self.stored_edges(),
@@ -166,7 +173,7 @@ class GraphBuild:
         paths = {}
         for name, df in tables.items():
             path = f"{root}/{name}"
-            df.write.mode("errorifexists").parquet(path)
+            df.write.mode("errorifexists").option("compression", CODEC).parquet(path)
             paths[name] = path
         paths["totals"] = f"{root}/totals"
         schema = "processed bigint, failed bigint, nodes_emitted bigint, edges_emitted bigint"

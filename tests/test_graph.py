@@ -6,7 +6,7 @@ from checkouts import sources_df
 from pyspark.sql import functions as F
 
 from codeweave.operators import graph, syntax
-from codeweave.plans.build import store_edges, store_nodes
+from codeweave.plans.build import GraphBuild, store_edges, store_nodes
 
 
 def sha16(text):
@@ -132,7 +132,6 @@ def test_deep_expression_walks_without_recursion(spark):
 
 def test_build_catalog_equals_direct_profile(spark):
     from codeweave.operators import catalog
-    from codeweave.plans.build import GraphBuild
 
     src = sources_df(spark, {
         "crlf.py": b"a = 1\r\nb = 2\r\n", "bad.py": b"def (:\n", "utf.py": b"# \xff\nx = 1\n",
@@ -146,3 +145,24 @@ def test_build_catalog_equals_direct_profile(spark):
     assert report["gone.py"].raw_hash == "" and report["gone.py"].error_type == "OSError"
     assert report["empty.py"].nodes_emitted == 1 and report["empty.py"].edges_emitted == 0
     assert report["crlf.py"].raw_hash != report["crlf.py"].file_hash
+
+
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange")
+
+
+def test_merging_a_build_moves_no_rows_between_tasks(spark):
+    run = GraphBuild(sources_df(spark, {"a.py": b"x = 1\nif x:\n    print(x)\nelse:\n    y = x\n"}))
+    assert _shuffles(run.stored_nodes()) == 0
+    assert _shuffles(run.stored_edges()) == 0
+
+
+def test_functions_are_picked_before_rows_are_moved(spark):
+    p = syntax.parse_sources(sources_df(spark, {"a.py": b"def f():\n    pass\n"}))
+    plan = store_nodes(graph.graph_nodes(p)).where("type = 'FUNCTION'")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("FunctionDef,AsyncFunctionDef")
+
+
+def test_large_checkouts_get_more_parse_tasks(spark):
+    assert syntax.partitions_for(1, spark) == syntax.parse_partitions(spark)
+    assert syntax.partitions_for(10**7, spark) == 39063
