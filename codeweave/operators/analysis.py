@@ -348,9 +348,9 @@ def cfg_reachability(parsed: DataFrame) -> DataFrame:
 def _components(group: pd.DataFrame) -> pd.DataFrame:
     """Union-find over one file's vertices and undirected arcs."""
     path = group["file_path"].iloc[0]
-    parent: dict[str, str] = {}
+    parent: dict[bytes, bytes] = {}
 
-    def find(x: str) -> str:
+    def find(x: bytes) -> bytes:
         root = x
         while parent[root] != root:
             root = parent[root]
@@ -371,25 +371,29 @@ def _components(group: pd.DataFrame) -> pd.DataFrame:
                 a, b = b, a
             parent[b] = a  # the smaller id stays the root, so roots are component minima
     roots = {v: find(v) for v in parent}
-    sizes: dict[str, int] = {}
+    sizes: dict[bytes, int] = {}
     for r in roots.values():
         sizes[r] = sizes.get(r, 0) + 1
     nodes = sorted(roots)
     return pd.DataFrame({
         "file_path": [path] * len(nodes),
-        "node_id": nodes,
-        "component": [roots[v] for v in nodes],
+        "node_id": [v.hex() for v in nodes],
+        "component": [roots[v].hex() for v in nodes],
         "component_size": [sizes[roots[v]] for v in nodes],
     })
 
 
 def graph_components(parsed: DataFrame) -> DataFrame:
-    """Weakly connected components of each file's stored graph (ids as vertices)."""
-    vertices = graph.graph_nodes(parsed).select(
-        "file_path", F.col("node_id").alias("source_node_id"), F.lit(None).cast("string").alias("target_node_id")
-    ).distinct()
-    arcs = graph.graph_edges(parsed).select("file_path", "source_node_id", "target_node_id").distinct()
-    return vertices.unionByName(arcs).groupBy("file_path").applyInPandas(_components, _COMPONENT_SCHEMA)
+    """Weakly connected components of each file's stored graph (ids as vertices).
+
+    Every node but a file's root is the target of an edge, so only roots are added to the
+    edges' ends.  Ids travel as bytes, half as long as their text; repeated edges do no harm.
+    """
+    source, target = F.unhex("source_node_id").alias("source_node_id"), F.unhex("target_node_id").alias("target_node_id")
+    roots = graph.with_node_ids(visits(parsed)).where("parent_seq is null").select(
+        "file_path", F.unhex("node_id").alias("source_node_id"), F.lit(None).cast("binary").alias("target_node_id"))
+    arcs = graph.graph_edges(parsed).select("file_path", source, target)
+    return roots.unionByName(arcs).groupBy("file_path").applyInPandas(_components, _COMPONENT_SCHEMA)
 
 
 # -- stored-graph lookups -----------------------------------------------------
