@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections import deque
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -75,11 +76,17 @@ def id_collisions(parsed: DataFrame) -> DataFrame:
 
 
 def edge_counts_by_type(edges: DataFrame) -> DataFrame:
-    """Emitted rows and distinct ids per edge type."""
-    return edges.groupBy("edge_type").agg(
-        F.count(F.lit(1)).alias("emitted"),
-        F.count_distinct("edge_id").cast("bigint").alias("stored"),
-    )
+    """Emitted rows and distinct ids per edge type.
+
+    An edge id belongs to one file and one type, so each type is counted by itself and
+    file by file: rows clustered by file need no shuffle.
+    """
+    def counted(edge_type: str) -> DataFrame:
+        ids = edges.where(F.col("edge_type") == edge_type).groupBy("file_path", "edge_id").agg(F.count("*").alias("n"))
+        return ids.agg(F.sum("n").alias("emitted"), F.count("*").alias("stored")).where("stored > 0").select(
+            F.lit(edge_type).alias("edge_type"), "emitted", "stored")
+
+    return reduce(DataFrame.unionByName, map(counted, graph.EDGE_TYPES))
 
 
 def edge_layer_overlap(edges: DataFrame) -> DataFrame:
