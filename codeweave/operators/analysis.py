@@ -230,7 +230,7 @@ def _functions(parsed: DataFrame) -> DataFrame:
 
 def enclosing_function(parsed: DataFrame) -> DataFrame:
     """Each named call site with its innermost enclosing function definition (or nulls)."""
-    calls = graph.with_node_ids(visits(parsed)).where(
+    calls = visits(parsed).where(
         (F.col("ast_type") == "Call") & F.col("callee_name").isNotNull() & (F.col("callee_name") != "")
         & F.col("parent_seq").isNotNull()
     ).select("file_path", F.col("seq").alias("call_seq"), "callee_name", F.col("func_seq").alias("function_seq"))
