@@ -503,7 +503,8 @@ def repo_summary(listing: DataFrame, parsed: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("status") == "FAILED", 1).otherwise(0)).cast("bigint").alias("failed"),
         F.sum(F.when(F.col("status") == "SUCCESS", F.col("loc")).otherwise(0)).cast("bigint").alias("loc"),
     )
-    nodes = graph.graph_nodes(parsed).select(repo_of(path).alias("repo"), "node_id").distinct().groupBy("repo").agg(
+    # an id belongs to one file: rows clustered by file are merged where they lie
+    nodes = graph.graph_nodes(parsed).select("file_path", "node_id").distinct().groupBy(repo_of(path).alias("repo")).agg(
         F.count(F.lit(1)).alias("nodes")
     )
     return (

@@ -55,9 +55,8 @@ def with_node_ids(rows: DataFrame) -> DataFrame:
 
 def graph_nodes(parsed: DataFrame, *carry: str) -> DataFrame:
     """Every node visit with its label, name, position and id (repeated ids kept)."""
-    v = with_node_ids(visits(parsed))
-    return v.select(
-        "file_path", *carry, "seq", "node_id", node_label("ast_type").alias("node_label"),
+    return visits(parsed).select(
+        "file_path", *carry, "seq", node_id("file_path", "ast_type", "line_number", "col_offset", "name").alias("node_id"), node_label("ast_type").alias("node_label"),
         "ast_type", "name", "line_number", "col_offset",
     )
 
