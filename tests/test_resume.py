@@ -1,5 +1,6 @@
 """Jobs that continue in a folder the caller names, and logs and records cut to what is needed."""
 
+import glob
 import tempfile
 from collections import Counter
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from codeweave import jobs
 from codeweave.plans import compaction, incremental, publish_changes, replay
 from codeweave.plans.build import GraphBuild
+from codeweave.session import checkpoint_root
 from codeweave.sources.eventlog import read_event_log
 
 
@@ -21,6 +23,14 @@ def _tables(spark, files):
 FILES = {f"r/m{i}.py": f"x{i} = {i}\nprint(x{i})\n".encode() for i in range(5)} | {"r/m1.py": b"def (:\n"}
 
 
+def test_a_finished_run_leaves_no_parse_behind(spark):
+    parses = f"{checkpoint_root(spark)}/codeweave/parsed-*"
+    before = set(glob.glob(parses))
+    report = jobs.ingest(spark, _tables(spark, FILES), tempfile.mkdtemp(prefix="graph-"))
+    assert report.count() == len(FILES)
+    assert set(glob.glob(parses)) == before
+
+
 def test_interrupted_ingest_resumes_and_equals_a_full_build(spark):
     tables, target = _tables(spark, FILES), tempfile.mkdtemp(prefix="graph-")
     first = jobs.ingest(spark, tables, target, first=3)
