@@ -314,7 +314,10 @@ def parse_sources(
     carry_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in carry]
     file_types = [_ARROW_FOR_SPARK[dtypes[c]] for c in file_columns]
     n = partitions or parse_partitions(spark)
-    keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, "file_path")
+    # Spark would take the partitions of an earlier join by path for these and merge them into a few tasks,
+    # so the key is an expression of its own, with the same value.
+    path = F.concat("file_path")
+    keyed = sources.select("file_path", "content", *carry, *file_columns).repartition(n, path)
     extra_ddl = "".join(f", {c} {dtypes[c]}" for c in (*carry, *file_columns))
     names, fnames = tuple(carry), tuple(file_columns)
 

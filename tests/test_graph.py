@@ -166,3 +166,11 @@ def test_functions_are_picked_before_rows_are_moved(spark):
 def test_large_checkouts_get_more_parse_tasks(spark):
     assert syntax.partitions_for(1, spark) == syntax.parse_partitions(spark)
     assert syntax.partitions_for(10**7, spark) == 39063
+
+
+def test_joined_sources_are_parsed_in_as_many_tasks_as_asked_for(spark):
+    sources = sources_df(spark, {f"r/m{i}.py": b"x = 1\n" for i in range(40)})
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    joined = sources.join(sources.select("file_path").hint("merge"), "file_path", "left_semi")
+    tasks = syntax.parse_sources(joined, partitions=n).select(F.spark_partition_id()).distinct().collect()
+    assert len(tasks) == n
