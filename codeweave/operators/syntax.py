@@ -101,7 +101,8 @@ class _Rows:
     What all visits of a file share is kept once per file and spread over its rows in Arrow.
     """
 
-    def __init__(self, extra_names, extra_types):
+    def __init__(self, extra_names, extra_types, columns=None):
+        self.filled = [columns is None or n in columns for n, _ in PARSE_FIELDS[2:2 + VISIT_FIELDS]]
         names = [n for n, _ in PARSE_FIELDS] + list(extra_names)
         self.types = [t for _, t in PARSE_FIELDS] + list(extra_types)
         self.schema = pa.schema(list(zip(names, self.types)))
@@ -121,7 +122,8 @@ class _Rows:
             n = len(self.visits)
             owner = pa.array(np.repeat(np.arange(len(self.lengths)), self.lengths))
             walked = self.types[2:2 + VISIT_FIELDS]
-            columns = [pa.array(column, type=t) for column, t in zip(zip(*self.visits), walked)]
+            columns = [pa.array(column, type=t) if filled else pa.nulls(n, t)
+                       for column, t, filled in zip(zip(*self.visits), walked, self.filled)]
             paths, *extra = zip(*self.shared)
             found = [pa.array(paths, type=pa.string()).take(owner), pa.repeat("visit", n), *columns]
             found += [pa.nulls(n, t) for t in self.types[len(found):len(PARSE_FIELDS)]]
@@ -155,10 +157,12 @@ def _type_info(t):
     )
 
 
-def walk(tree: ast.AST):
+def walk(tree: ast.AST, types=None, fields_of=None):
     """Yield one tuple per visit of ``tree`` in pre-order, children in field order.
 
-    Tuple layout follows PARSE_FIELDS from ``seq`` to ``func_seq``.
+    Tuple layout follows PARSE_FIELDS from ``seq`` to ``func_seq``.  With ``types`` or
+    ``fields_of`` only visits of these node types, or in these fields of their parent,
+    are yielded; the others are counted in ``seq`` all the same.
     """
     AST = ast.AST
     Name = ast.Name
@@ -180,8 +184,12 @@ def walk(tree: ast.AST):
         t = node.__class__
         info = info_cache.get(t)
         if info is None:
-            info = info_cache[t] = _type_info(t)
-        ast_type, fields, name_attr, has_line, has_col, has_ctx, is_func = info
+            info = info_cache[t] = (*_type_info(t), types is None or t.__name__ in types)
+        ast_type, fields, name_attr, has_line, has_col, has_ctx, is_func, of_type = info
+        wanted = of_type and (fields_of is None or field in fields_of)
+        if not wanted and not fields:
+            seq += 1
+            continue
         if name_attr is None:
             name = ""
         else:
@@ -189,25 +197,26 @@ def walk(tree: ast.AST):
             name = value.id if value.__class__ is Name else str(value)
         line = (node.lineno or 0) if has_line else 0
         col = (node.col_offset or 0) if has_col else 0
-        ctx_name = node.ctx.__class__.__name__ if has_ctx and node.ctx is not None else None
-        symbol = callee = as_name = None
-        if t is Name:
-            symbol = node.id
-        elif t is arg_type:
-            symbol = node.arg
-        elif t is Call:
-            func = node.func
-            if func.__class__ is Name:
-                callee = func.id
-            elif func.__class__ is Attribute:
-                callee = func.attr
-        elif t is alias_type:
-            as_name = node.asname
-        yield (
-            seq, parent_seq, depth, ast_type, name, line, col, field, index,
-            pkey[0], pkey[1], pkey[2], pkey[3], pfield,
-            ctx_name, symbol, callee, as_name, module, func_seq,
-        )
+        if wanted:
+            ctx_name = node.ctx.__class__.__name__ if has_ctx and node.ctx is not None else None
+            symbol = callee = as_name = None
+            if t is Name:
+                symbol = node.id
+            elif t is arg_type:
+                symbol = node.arg
+            elif t is Call:
+                func = node.func
+                if func.__class__ is Name:
+                    callee = func.id
+                elif func.__class__ is Attribute:
+                    callee = func.attr
+            elif t is alias_type:
+                as_name = node.asname
+            yield (
+                seq, parent_seq, depth, ast_type, name, line, col, field, index,
+                pkey[0], pkey[1], pkey[2], pkey[3], pfield,
+                ctx_name, symbol, callee, as_name, module, func_seq,
+            )
         seq += 1
         if not fields:  # operators and contexts, a third of all visits
             continue
@@ -232,13 +241,14 @@ def walk(tree: ast.AST):
         extend(children)
 
 
-def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, file_names=(), file_types=()):
+def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, file_names=(), file_types=(),
+                  types=None, fields_of=None, columns=None):
     """mapInArrow body: (file_path, content, *carry, *file columns) batches -> visit and file rows.
 
     ``carry`` columns are copied onto every output row; ``file`` columns only onto
     the file's outcome row (visits get nulls there, which cost nothing in Parquet).
     """
-    out = _Rows(tuple(carry_names) + tuple(file_names), tuple(carry_types) + tuple(file_types))
+    out = _Rows(tuple(carry_names) + tuple(file_names), tuple(carry_types) + tuple(file_types), columns)
     none_visit = (None,) * VISIT_FIELDS
     # Syntax trees hold no reference cycles: looking for some would take a quarter of the parse.
     collecting = gc.isenabled()
@@ -261,7 +271,7 @@ def parse_batches(batches, carry_names=(), carry_types=(), emit_visits=True, fil
                         status, error_type, error_message = "FAILED", type(exc).__name__, str(exc)
                         position = (getattr(exc, "lineno", None), getattr(exc, "offset", None))
                 if tree is not None and emit_visits:
-                    visits = walk(tree)
+                    visits = walk(tree, types, fields_of)
                     while True:
                         out.visits.extend(islice(visits, BATCH_ROWS - len(out.visits)))
                         out.close_file(path, extra)
@@ -300,6 +310,9 @@ def parse_sources(
     partitions: int | None = None,
     emit_visits: bool = True,
     file_columns: tuple[str, ...] = (),
+    types: tuple[str, ...] | None = None,
+    fields_of: tuple[str, ...] | None = None,
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Parse every row of ``sources`` (file_path, content, *carry, *file_columns) into visit and file rows.
 
@@ -308,6 +321,10 @@ def parse_sources(
     raw bytes.  Only the needed columns enter Python.  ``file_columns`` (facts
     computed JVM-side, such as hashes) come back on each file's outcome row, so
     nothing downstream has to read the content again.
+
+    Most of a parse is handing visits over to Spark.  Who needs only visits of some node
+    ``types``, or in some fields of their parent (``fields_of``), gets no others, and visit
+    ``columns`` that nobody asks for stay null.  ``seq`` counts all visits in any case.
     """
     spark = sources.sparkSession
     dtypes = dict(sources.dtypes)
@@ -322,7 +339,7 @@ def parse_sources(
     names, fnames = tuple(carry), tuple(file_columns)
 
     def run(batches):
-        return parse_batches(batches, names, carry_types, emit_visits, fnames, file_types)
+        return parse_batches(batches, names, carry_types, emit_visits, fnames, file_types, types, fields_of, columns)
 
     return keyed.mapInArrow(run, PARSE_DDL + extra_ddl)
 

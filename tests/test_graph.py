@@ -174,3 +174,16 @@ def test_joined_sources_are_parsed_in_as_many_tasks_as_asked_for(spark):
     joined = sources.join(sources.select("file_path").hint("merge"), "file_path", "left_semi")
     tasks = syntax.parse_sources(joined, partitions=n).select(F.spark_partition_id()).distinct().collect()
     assert len(tasks) == n
+
+
+def test_visits_can_be_limited_to_what_a_caller_needs(spark):
+    sources = sources_df(spark, {f"g{i}.py": source for i, (source, *_rest) in enumerate(GOLDEN)})
+    everything = syntax.parse_sources(sources)
+    by_type = syntax.parse_sources(sources, types=("FunctionDef", "If"))
+    by_field = syntax.parse_sources(sources, fields_of=("body", "orelse"))
+    of_type, in_field = "kind = 'file' or ast_type in ('FunctionDef', 'If')", "kind = 'file' or field in ('body', 'orelse')"
+    for some, condition in ((by_type, of_type), (by_field, in_field)):
+        assert sorted(map(str, some.collect())) == sorted(map(str, everything.where(condition).collect()))
+    names = syntax.parse_sources(sources, columns=("seq", "name")).where("kind = 'visit'")
+    assert names.where("seq is null or name is null or ast_type is not null or depth is not null").isEmpty()
+    assert names.count() == everything.where("kind = 'visit'").count()
