@@ -55,3 +55,10 @@ def test_files_are_parsed_again_when_their_parser_changes(spark):
     state = {r.file_path: r.raw_hash.split("@")[1] for r in store.read("file_state").collect()}
     assert state == {"r/a.py": "1.10", "q/b.py": "1"}
     assert store.read("nodes").where(F.col("file_path") == "r/bad.py").count() == 0
+
+
+def test_digests_of_a_build_are_made_where_its_files_lie(spark):
+    ids = replay.emitted_ids(sources_df(spark, {f"r/m{i}.py": b"x = 1\nprint(x)\n" for i in range(6)}), 4)
+    digests = replay.file_digests(ids)
+    assert digests.count() == 6
+    assert "Exchange" not in digests._jdf.queryExecution().executedPlan().toString().split("Union")[1]
