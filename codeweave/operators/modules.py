@@ -71,6 +71,16 @@ def import_graph(imports: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _passed_on(frontier: DataFrame, links: DataFrame) -> DataFrame:
+    """The sets of ``frontier`` for the files that each file imports.
+
+    There are many rounds, so no side is gathered on the driver to be broadcast, however small it is.
+    """
+    return frontier.join(links.hint("merge"), "file_path").select(
+        F.col("target_path").alias("file_path"), "bucket", "bits", F.lit(0).alias("files"), F.lit(0).alias("grown_in")
+    )
+
+
 def dependents(links: DataFrame) -> DataFrame:
     """For every imported file the set of files that reach it along ``links`` (file_path, target_path).
 
@@ -93,10 +103,7 @@ def dependents(links: DataFrame) -> DataFrame:
     distance = 0
     while not (frontier := reached.where(F.col("grown_in") == distance)).isEmpty():
         distance += 1
-        passed_on = frontier.join(links, "file_path").select(
-            F.col("target_path").alias("file_path"), "bucket", "bits", F.lit(0).alias("files"), F.lit(0).alias("grown_in")
-        )
-        merged = reached.union(passed_on).groupBy("file_path", "bucket").agg(
+        merged = reached.union(_passed_on(frontier, links)).groupBy("file_path", "bucket").agg(
             F.bitmap_or_agg("bits").alias("bits"), F.max("files").alias("before"), F.max("grown_in").alias("grown_in")
         )
         now = F.bitmap_count("bits")

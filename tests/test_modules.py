@@ -161,3 +161,11 @@ def test_error_positions_are_ranked(spark):
     got = {r.file_path: (r.line_number, r.column_number, r["rank"]) for r in catalog.parse_error_lines(parsed).collect()}
     assert got == {"b.py": (1, 5, 1), "c.py": (1, 5, 1), "d.py": (1, 9, 3), "a.py": (2, 9, 4),
                    "nul.py": (None, None, None), "none.py": (None, None, None)}
+
+
+def test_rounds_of_dependents_broadcast_nothing(spark):
+    links = spark.createDataFrame([("r/a.py", "r/b.py"), ("r/b.py", "r/c.py")], "file_path string, target_path string")
+    frontier = spark.createDataFrame([("r/a.py", 1, bytearray(b"1"))], "file_path string, bucket bigint, bits binary")
+    passed = modules._passed_on(frontier, links)
+    assert [tuple(r)[:2] for r in passed.collect()] == [("r/b.py", 1)]
+    assert "Broadcast" not in passed._jdf.queryExecution().executedPlan().toString()
