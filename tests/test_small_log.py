@@ -9,7 +9,7 @@ import pytest
 from checkouts import sources_df
 
 from codeweave import jobs
-from codeweave.operators import events
+from codeweave.operators import events, logaudit
 from codeweave.sources.eventlog import EVENT_LOG_SCHEMA, read_event_log
 
 AT = datetime.datetime(2024, 3, 1)
@@ -111,3 +111,8 @@ def test_nothing_discovered_still_has_a_total(spark):
     root = tempfile.mkdtemp(prefix="small-log-")
     sources_df(spark, {"r/README.md": b""}).write.parquet(f"{root}/source_files.parquet")
     assert rows(jobs.files_per_directory(spark, root)) == [(None, 0)]
+
+
+def test_dangling_edges_merge_only_the_ends_of_edges(spark):
+    log = spark.createDataFrame([], "record_id bigint, topic string, repo string, published_at timestamp, payload string")
+    assert "properties" not in logaudit.dangling_edges(log)._jdf.queryExecution().optimizedPlan().toString()
